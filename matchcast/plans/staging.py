@@ -95,3 +95,34 @@ def team_names_by_game(endpoint: DataFrame, teams: DataFrame) -> DataFrame:
         "gamepk", "home_id", "home_team_name", "home_team_abbr",
         "away_id", "away_team_name", "away_team_abbr",
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
+
+STAGED_SCHEDULE_SQL = """
+SELECT CAST(year(s.gamedate) AS INTEGER) AS season, s.gamepk, s.gamedate, s.gamedt, s.gametype, s.game_status,
+    s.home_id, h.team_name AS home_team_name, h.team_abbr AS home_team_abbr,
+    s.away_id, a.team_name AS away_team_name, a.team_abbr AS away_team_abbr,
+    CAST(s.home_win AS INTEGER) AS home_win, s.home_score, s.away_score, s.home_wins, s.away_wins,
+    s.away_losses, s.home_losses, CAST(s.home_pct AS DOUBLE) AS home_pct, CAST(s.away_pct AS DOUBLE) AS away_pct,
+    s.home_pitcher_id, s.home_pitcher_fullname, s.home_pitcher_era_postgame,
+    s.home_pitcher_innings_pitched_postgame, s.home_pitcher_innings_pitched_game,
+    CAST(round(s.home_pitcher_earned_runs_game) AS INTEGER) AS home_pitcher_earned_runs_game,
+    CAST(round(s.home_pitcher_earned_runs_postgame) AS INTEGER) AS home_pitcher_earned_runs_postgame,
+    s.away_pitcher_id, s.away_pitcher_fullname, s.away_pitcher_era_postgame,
+    s.away_pitcher_innings_pitched_postgame, s.away_pitcher_innings_pitched_game,
+    CAST(round(s.away_pitcher_earned_runs_game) AS INTEGER) AS away_pitcher_earned_runs_game,
+    CAST(round(s.away_pitcher_earned_runs_postgame) AS INTEGER) AS away_pitcher_earned_runs_postgame,
+    TIMESTAMPTZ '2025-07-20 12:00:00+00' AS last_updated_datetime
+FROM schedule_endpoint s
+LEFT JOIN team_ids h ON s.home_id = h.team_id
+LEFT JOIN team_ids a ON s.away_id = a.team_id
+"""
+
+TEAM_NAMES_BY_GAME_SQL = """
+SELECT s.gamepk, s.home_id, h.team_name AS home_team_name, h.team_abbr AS home_team_abbr,
+    s.away_id, a.team_name AS away_team_name, a.team_abbr AS away_team_abbr
+FROM schedule_endpoint s
+LEFT JOIN team_ids h ON s.home_id = h.team_id
+LEFT JOIN team_ids a ON s.away_id = a.team_id
+"""

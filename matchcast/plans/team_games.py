@@ -150,3 +150,81 @@ def standings_as_of(team_rows: DataFrame, teams: DataFrame, on_date: _dt.date) -
     return table.join(lookup, "team_id", "left").select(
         "team_id", "team_abbr", "league_id", "games", "wins", "losses", "win_pct"
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
+
+GAMES_BY_TEAM_SQL = """
+WITH g AS (
+    SELECT CAST(year(gamedate) AS INTEGER) AS season, gamepk, gamedate, gamedt, gametype, game_status,
+           home_id, away_id, CAST(home_win AS INTEGER) AS home_win, home_score, away_score
+    FROM schedule_endpoint
+)
+SELECT home_id AS team_id, season, gamepk, gamedate, gamedt, gametype, away_id AS opponent, game_status,
+       home_win AS team_win, home_score AS team_score, away_score AS opponent_score, 1 AS home_game
+FROM g
+UNION
+SELECT away_id, season, gamepk, gamedate, gamedt, gametype, home_id, game_status,
+       1 - home_win, away_score, home_score, 0
+FROM g
+"""
+
+TEAM_GAME_FEATURES_SQL = f"""
+WITH team_games AS ({GAMES_BY_TEAM_SQL}),
+w AS (
+    SELECT *,
+        COUNT(*) OVER p AS n,
+        SUM(team_win) OVER p AS wins,
+        SUM(1 - team_win) OVER p AS losses,
+        SUM(team_score) OVER p AS scored,
+        SUM(opponent_score) OVER p AS allowed
+    FROM team_games
+    WINDOW p AS (PARTITION BY team_id, gametype, season ORDER BY gamedt, gamepk
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT team_id, season, gamepk, gamedate, gamedt, gametype, opponent, game_status, team_win, team_score,
+    opponent_score, home_game,
+    CAST(n AS BIGINT) AS total_games_played,
+    CAST(wins AS BIGINT) AS total_team_wins,
+    CAST(losses AS BIGINT) AS total_team_losses,
+    wins::DOUBLE / NULLIF(n, 0) AS team_win_pct,
+    CAST(scored AS BIGINT) AS total_team_runs_scored,
+    CAST(allowed AS BIGINT) AS total_team_runs_allowed,
+    CAST(scored - allowed AS BIGINT) AS run_differential,
+    scored::DOUBLE / NULLIF(n, 0) AS runs_per_game,
+    allowed::DOUBLE / NULLIF(n, 0) AS runs_allowed_per_game,
+    (scored - allowed)::DOUBLE / NULLIF(n, 0) AS run_differential_per_game,
+    1.0 / (1.0 + power(allowed::DOUBLE / NULLIF(scored, 0), 2)) AS pythagorean_win_percentage
+FROM w
+"""
+
+TEAM_RUNNING_RECORD_SQL = f"""
+SELECT team_id, gamepk, total_games_played, total_team_wins, total_team_losses, team_win_pct
+FROM ({TEAM_GAME_FEATURES_SQL})
+"""
+
+TEAM_RUNNING_RUNS_SQL = f"""
+SELECT team_id, gamepk, total_team_runs_scored, total_team_runs_allowed, run_differential, runs_per_game,
+    runs_allowed_per_game, run_differential_per_game, pythagorean_win_percentage
+FROM ({TEAM_GAME_FEATURES_SQL})
+"""
+
+TEAM_SEASON_RECORDS_SQL = f"""
+SELECT season, team_id, CAST(SUM(team_win) AS BIGINT) AS total_wins, CAST(SUM(1 - team_win) AS BIGINT) AS total_losses,
+    SUM(team_win)::DOUBLE / NULLIF(SUM(team_win) + SUM(1 - team_win), 0) AS win_pct
+FROM ({GAMES_BY_TEAM_SQL})
+WHERE gametype = 'R'
+GROUP BY season, team_id
+"""
+
+STANDINGS_AS_OF_SQL = f"""
+WITH played AS (
+    SELECT * FROM ({GAMES_BY_TEAM_SQL})
+    WHERE gametype = 'R' AND game_status = 'F' AND season = 2025 AND gamedate < DATE '2025-07-01'
+), s AS (
+    SELECT team_id, COUNT(*) AS games, SUM(team_win) AS wins, SUM(1 - team_win) AS losses FROM played GROUP BY team_id
+)
+SELECT s.team_id, t.team_abbr, t.league_id, CAST(games AS BIGINT) AS games, CAST(wins AS BIGINT) AS wins,
+    CAST(losses AS BIGINT) AS losses, wins::DOUBLE / NULLIF(wins + losses, 0) AS win_pct
+FROM s LEFT JOIN team_ids t ON s.team_id = t.team_id
+"""
