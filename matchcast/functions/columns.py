@@ -58,7 +58,7 @@ def win_flag(home_win: Column | str) -> Column:
 
 def lenient_number(text: Column | str) -> Column:
     """Text to double; text that is not a decimal number ('-.--', '-', '') gives NULL, never NaN."""
-    value = F.try_cast(F.trim(col_or(text).cast("string")), "double")
+    value = F.trim(col_or(text).cast("string")).try_cast("double")
     return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(value)
 
 

@@ -221,3 +221,71 @@ def check_not_null_gamepk(spark: SparkSession, tables_dir: str, as_of: _dt.datet
         for name, df in _both_frames(spark, tables_dir, as_of)
     ]
     return parts[0].unionByName(parts[1])
+
+
+# --- ingest ---------------------------------------------------------------------------
+
+from matchcast.plans import ingest as _ingest  # noqa: E402
+from matchcast.sources import responses as _landed  # noqa: E402
+
+
+def flatten_schedule_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landed.flatten(tables.schedule_responses(spark, tables_dir))
+
+
+def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landed.quarantined(tables.schedule_responses(spark, tables_dir))
+
+
+def scan_schedule_window(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return _ingest.scan_window(tables.schedule_responses(spark, tables_dir), as_of)
+
+
+def filter_games_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored games selected under each status mode, tagged with the mode."""
+    stored = tables.schedule_endpoint(spark, tables_dir)
+    parts = [
+        _ingest.filter_status(stored, mode).withColumn("mode", F.lit(mode))
+        for mode in ("final", "scheduled", "any")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def drop_postponed_and_suspended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    versions = _landed.flatten(tables.schedule_responses(spark, tables_dir))
+    return _ingest.drop_postponed_and_suspended(versions).select("response_id", "gamepk", "game_status", "fetched_at")
+
+
+def final_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest.final_outcomes(tables.schedule_responses(spark, tables_dir))
+
+
+def latest_game_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest.latest_game_versions(tables.schedule_responses(spark, tables_dir))
+
+
+def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest.score_corrections(tables.schedule_responses(spark, tables_dir))
+
+
+def parse_game_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest.parse_game_times(tables.schedule_responses(spark, tables_dir))
+
+
+def probable_pitcher_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest.probable_pitcher_lines(tables.schedule_responses(spark, tables_dir))
+
+
+def response_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest.response_ingest_report(tables.schedule_responses(spark, tables_dir))
+
+
+def stale_scheduled_games(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return _ingest.stale_scheduled_games(tables.schedule_endpoint(spark, tables_dir), as_of)
+
+
+def ingest_schedule(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The stored games table merged with the responses landed up to ``as_of`` (not written)."""
+    return _ingest.ingest(
+        tables.schedule_endpoint(spark, tables_dir), tables.schedule_responses(spark, tables_dir), as_of
+    )
