@@ -289,3 +289,45 @@ def ingest_schedule(spark: SparkSession, tables_dir: str, as_of: _dt.datetime =
     return _ingest.ingest(
         tables.schedule_endpoint(spark, tables_dir), tables.schedule_responses(spark, tables_dir), as_of
     )
+
+
+# --- published forecasts --------------------------------------------------------------
+
+from matchcast.plans import forecasts as _forecasts  # noqa: E402
+
+
+def _scored_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasts.forecasts_with_outcomes(
+        tables.completed_predictions(spark, tables_dir), tables.schedule_endpoint(spark, tables_dir)
+    )
+
+
+def predicted_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasts.predicted_class(tables.completed_predictions(spark, tables_dir))
+
+
+def brier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasts.brier_score(_scored_forecasts(spark, tables_dir))
+
+
+def accuracy_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasts.accuracy_score(_scored_forecasts(spark, tables_dir))
+
+
+def calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasts.calibration_curve(_scored_forecasts(spark, tables_dir))
+
+
+def forecast_accuracy_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasts.accuracy_by_forecast_date(_scored_forecasts(spark, tables_dir))
+
+
+def latest_forecast_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasts.latest_forecast_per_game(
+        tables.completed_predictions(spark, tables_dir), tables.schedule_endpoint(spark, tables_dir)
+    )
+
+
+def publish_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published table rebuilt by replaying every stored forecast as a keyed upsert."""
+    return _forecasts.replay_published(tables.completed_predictions(spark, tables_dir))
