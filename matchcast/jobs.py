@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.operators import checks
+from matchcast.plans import forecasts as _forecasts
 from matchcast.plans import frames, pitchers, staging, team_games, team_seasons
+from matchcast.plans import ingest as _ingest
 from matchcast.schemas import STAGED_SCHEDULE
 from matchcast.settings import DEFAULT_AS_OF, DEFAULT_STANDINGS_DATE
+from matchcast.sources import responses as _landed
 from matchcast.sources import tables
 
 
@@ -225,8 +228,6 @@ def check_not_null_gamepk(spark: SparkSession, tables_dir: str, as_of: _dt.datet
 
 # --- ingest ---------------------------------------------------------------------------
 
-from matchcast.plans import ingest as _ingest  # noqa: E402
-from matchcast.sources import responses as _landed  # noqa: E402
 
 
 def flatten_schedule_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +294,6 @@ def ingest_schedule(spark: SparkSession, tables_dir: str, as_of: _dt.datetime =
 
 # --- published forecasts --------------------------------------------------------------
 
-from matchcast.plans import forecasts as _forecasts  # noqa: E402
 
 
 def _scored_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:

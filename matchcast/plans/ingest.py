@@ -223,7 +223,7 @@ def response_ingest_report(responses: DataFrame) -> DataFrame:
         n(kept & ~F.col("status").isin(FINAL_STATUS, LIVE_STATUS)).alias("scheduled"),
     )
     # Valid responses without any game (empty dates) still get a row.
-    valid = landed.with_envelope(responses).where(F.col("reason").isNull()).select("response_id")
+    valid = landed.valid_response_ids(responses)
     zero = F.lit(0)
     return valid.join(per_response, "response_id", "left").select(
         "response_id",

@@ -1,10 +1,14 @@
 """Landed responses of the schedule service: validation and flattening.
 
 A landed response is one row with the HTTP status and the JSON body.  Bodies
-are parsed with an explicit schema holding only the fields the jobs use, so
-the parser skips everything else.  Games are kept as raw JSON text in a first
-pass (to tell a missing ``resumeDate`` key from a null one) and parsed into a
-struct in a second pass that runs per game object.
+are parsed once, with an explicit schema holding only the fields the jobs use,
+so the parser skips everything else and never copies game objects as text.
+
+A suspended game carries a ``resumeDate`` key whose value may be null, and a
+null value must still count as present.  Before parsing, a literal
+``"resumeDate": null`` is rewritten to a marker string, so after parsing the
+field is NULL exactly when the key is absent.  The rewrite cannot touch text
+inside a JSON string, where quotes are escaped.
 """
 
 from __future__ import annotations
@@ -18,14 +22,6 @@ from matchcast.schemas import SIDES
 
 CORRUPT = "_corrupt_record"
 
-# Outer envelope: each game object is kept as its JSON text.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("dates", T.ArrayType(T.StructType([T.StructField("games", T.ArrayType(T.StringType()))]))),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-
 _LINE = T.StructType(
     [
         T.StructField("era", T.StringType()),
@@ -72,9 +68,21 @@ GAME_SCHEMA = T.StructType(
         T.StructField("officialDate", T.StringType()),
         T.StructField("status", T.StructType([T.StructField("statusCode", T.StringType())])),
         T.StructField("teams", T.StructType([T.StructField("home", _SIDE), T.StructField("away", _SIDE)])),
+        T.StructField("resumeDate", T.StringType()),
     ]
 )
 
+# Whole body: the dates list with its game objects.
+ENVELOPE_SCHEMA = T.StructType(
+    [
+        T.StructField("dates", T.ArrayType(T.StructType([T.StructField("games", T.ArrayType(GAME_SCHEMA))]))),
+        T.StructField(CORRUPT, T.StringType()),
+    ]
+)
+
+_NULL_RESUME = r'"resumeDate"\s*:\s*null'
+_NULL_RESUME_MARKER = '"resumeDate":"(null)"'
+
 # Zero-based positions in a starter's ``stats`` list.
 GAME_LINE = 1
 SEASON_LINE = 3
@@ -100,55 +108,66 @@ def spread(responses: DataFrame) -> DataFrame:
     return responses
 
 
+def _reason(env) -> Column:
+    return (
+        F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(REASON_HTTP))
+        .when(F.col("body").isNull(), F.lit(REASON_NULL_BODY))
+        .when(env.isNull() | env[CORRUPT].isNotNull(), F.lit(REASON_MALFORMED))
+        .when(env["dates"].isNull(), F.lit(REASON_NO_DATES))
+    )
+
+
 def with_envelope(responses: DataFrame) -> DataFrame:
-    """Add ``__env`` (parsed envelope) and ``reason`` (NULL for a valid response).
+    """Add ``__env``, the parsed body (NULL unless the status is 200 and a body exists).
+
+    The body is parsed in this one projection; later steps read the parsed
+    column only through generators, which keeps the optimizer from copying
+    the parse into pushed-down filters.
+    """
+    marked = F.regexp_replace(F.col("body"), _NULL_RESUME, _NULL_RESUME_MARKER)
+    env = F.from_json(marked, ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    return responses.withColumn("__env", F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), env))
+
+
+def classified(responses: DataFrame) -> DataFrame:
+    """Every response with ``reason`` (NULL for a valid one) and ``body_length``.
 
     Reasons, checked in order: status other than 200, NULL body, body that is
     not one complete JSON value, JSON without a ``dates`` array.
     """
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    parsed = responses.withColumn("__env", F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), env))
-    reason = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(REASON_HTTP))
-        .when(F.col("body").isNull(), F.lit(REASON_NULL_BODY))
-        .when(F.col("__env").isNull() | F.col(f"__env.{CORRUPT}").isNotNull(), F.lit(REASON_MALFORMED))
-        .when(F.col("__env.dates").isNull(), F.lit(REASON_NO_DATES))
-    )
-    return parsed.withColumn("reason", reason)
+    keep = [c for c in responses.columns if c != "body"]
+    parsed = with_envelope(responses)
+    facts = F.struct(_reason(F.col("__env")).alias("reason"), F.length("body").cast("int").alias("body_length"))
+    return parsed.select(*keep, F.inline(F.array(facts)))
 
 
 def quarantined(responses: DataFrame) -> DataFrame:
     """Responses that cannot be ingested, with the reason."""
     return (
-        with_envelope(responses)
+        classified(responses)
         .where(F.col("reason").isNotNull())
-        .select(
-            "response_id", "fetched_at", "http_status", "reason",
-            F.length("body").cast("int").alias("body_length"),
-        )
+        .select("response_id", "fetched_at", "http_status", "reason", "body_length")
     )
 
 
+def valid_response_ids(responses: DataFrame) -> DataFrame:
+    return classified(responses).where(F.col("reason").isNull()).select("response_id")
+
+
 def game_objects(responses: DataFrame) -> DataFrame:
     """One row per game object of every valid response, in order.
 
     Columns: the response's columns (without ``body``), ``date_pos``,
-    ``game_pos``, ``game_json`` (raw text), ``game`` (parsed struct) and
-    ``has_resume_key`` (the object has a ``resumeDate`` key, whatever its
-    value).
+    ``game_pos``, ``game`` (parsed struct) and ``has_resume_key`` (the object
+    has a ``resumeDate`` key, whatever its value).
     """
-    valid = with_envelope(spread(responses)).where(F.col("reason").isNull())
     keep = [c for c in responses.columns if c != "body"]
-    dates = valid.select(*keep, F.posexplode("__env.dates").alias("date_pos", "__date"))
-    games = dates.select(*keep, "date_pos", F.posexplode("__date.games").alias("game_pos", "game_json"))
-    return games.select(
-        *keep,
-        "date_pos",
-        "game_pos",
-        "game_json",
-        F.from_json("game_json", GAME_SCHEMA).alias("game"),
-        F.array_contains(F.json_object_keys("game_json"), "resumeDate").alias("has_resume_key"),
-    )
+    parsed = with_envelope(spread(responses))
+    env = F.col("__env")
+    valid_dates = F.when(_reason(env).isNull(), env["dates"])
+    dates = parsed.select(*keep, F.posexplode(valid_dates).alias("date_pos", "__date"))
+    games = dates.select(*keep, "date_pos", F.posexplode("__date.games").alias("game_pos", "game"))
+    return games.withColumn("has_resume_key", F.col("game.resumeDate").isNotNull())
 
 
 def _line_value(stats: Column, position: int, field: str) -> Column:
