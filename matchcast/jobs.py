@@ -17,7 +17,9 @@ from matchcast.operators import checks
 from matchcast.plans import forecasts as _forecasts
 from matchcast.plans import frames, pitchers, staging, team_games, team_seasons
 from matchcast.plans import ingest as _ingest
+from matchcast.plans import model as _model
 from matchcast.schemas import STAGED_SCHEDULE
+from matchcast.session import run_folder
 from matchcast.settings import DEFAULT_AS_OF, DEFAULT_STANDINGS_DATE
 from matchcast.sources import responses as _landed
 from matchcast.sources import tables
@@ -331,3 +333,135 @@ def latest_forecast_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published table rebuilt by replaying every stored forecast as a keyed upsert."""
     return _forecasts.replay_published(tables.completed_predictions(spark, tables_dir))
+
+
+# --- model ----------------------------------------------------------------------------
+
+def model_rows(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Training rows: the frame without excluded seasons, features filled, labelled."""
+    frame = frames.exclude_training_seasons(FeatureTables(spark, tables_dir, as_of).modeling_frame())
+    return _model.select_features(frame)
+
+
+def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model.assign_split(model_rows(spark, tables_dir))
+
+
+def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_rows(spark, tables_dir)
+
+
+def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_rows(spark, tables_dir).select("gamepk", "label", "split")
+
+
+def _train_test(spark: SparkSession, tables_dir: str):
+    rows = split_rows(spark, tables_dir).persist()
+    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+
+
+def cross_validate_candidate(spark: SparkSession, tables_dir: str,
+                             candidate=None, folds: int = _model.CV_FOLDS) -> DataFrame:
+    """Stratified k-fold accuracy of one candidate on the train split (one row per fold)."""
+    train, _ = _train_test(spark, tables_dir)
+    train_folds = _model.assign_folds(train, folds).persist()
+    scores = _model.cross_validate(train_folds, candidate or _model.DEFAULT_CANDIDATE, folds)
+    return spark.createDataFrame(scores, _model.FOLD_SCHEMA)
+
+
+def fit_win_classifier(spark: SparkSession, tables_dir: str, candidate=None) -> DataFrame:
+    """Fit on the train split and score the test split: gamepk, label, home_win_prob."""
+    train, test = _train_test(spark, tables_dir)
+    fitted = _model.fit(train, candidate or _model.DEFAULT_CANDIDATE)
+    return _model.win_probability(fitted, test).select("gamepk", "label", "home_win_prob")
+
+
+def tune_win_classifier(spark: SparkSession, tables_dir: str, trials: int = _model.SEARCH_TRIALS,
+                        folds: int = _model.CV_FOLDS) -> DataFrame:
+    """Trial table of the hyper-parameter search on the train split."""
+    train, _ = _train_test(spark, tables_dir)
+    train_folds = _model.assign_folds(train, folds).persist()
+    table, _best = _model.tune(spark, train_folds, trials, folds)
+    return table
+
+
+def train_win_model(spark: SparkSession, tables_dir: str, model_path: str,
+                    trials: int = _model.SEARCH_TRIALS, folds: int = _model.CV_FOLDS) -> DataFrame:
+    """Whole training job: search, refit the best candidate on all train rows, save the model."""
+    train, _ = _train_test(spark, tables_dir)
+    train_folds = _model.assign_folds(train, folds).persist()
+    table, best = _model.tune(spark, train_folds, trials, folds)
+    _model.save_model(_model.fit(train, best), model_path)
+    return table
+
+
+def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Fit the default candidate on the train split and save it in a new run folder."""
+    train, _ = _train_test(spark, tables_dir)
+    path = run_folder(spark, "models")
+    _model.save_model(_model.fit(train), path)
+    return path
+
+
+def horizon_rows(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Prediction-frame rows of the forecast horizon with model features filled."""
+    frame = FeatureTables(spark, tables_dir, as_of).prediction_frame()
+    return _model.fill_features(frames.forecast_horizon(frame, as_of))
+
+
+def save_and_reload_model(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Scores of the horizon games from the fitted model and from its saved-and-loaded copy."""
+    train, _ = _train_test(spark, tables_dir)
+    fitted = _model.fit(train)
+    path = run_folder(spark, "models")
+    _model.save_model(fitted, path)
+    reloaded = _model.load_model(path)
+    rows = horizon_rows(spark, tables_dir, as_of).withColumn("__row", F.monotonically_increasing_id()).persist()
+    before = _model.win_probability(fitted, rows).select("__row", "gamepk", F.col("home_win_prob").alias("prob_before"))
+    after = _model.win_probability(reloaded, rows).select("__row", F.col("home_win_prob").alias("prob_after"))
+    return before.join(after, "__row").select("gamepk", "prob_before", "prob_after")
+
+
+def score_win_probability(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                          as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Home-win probability of each horizon game from the saved model.
+
+    Without ``model_path`` a default-candidate model is fitted on the train
+    split and saved first, so the job also runs before any training job.
+    """
+    path = model_path or _default_model_path(spark, tables_dir)
+    return _model.win_probability(_model.load_model(path), horizon_rows(spark, tables_dir, as_of)).select(
+        "gamepk", "home_win_prob"
+    )
+
+
+def model_report(spark: SparkSession, tables_dir: str, candidate=None) -> DataFrame:
+    """Accuracy, Brier score and calibration of a fitted model on the held-out split."""
+    train, test = _train_test(spark, tables_dir)
+    fitted = _model.fit(train, candidate or _model.DEFAULT_CANDIDATE)
+    scored = _model.win_probability(fitted, test).withColumn("split", F.lit("validation"))
+    return _model.quality_report(scored.select("split", "label", "home_win_prob"))
+
+
+def forecast_upcoming_games(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                            as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Published table after upserting today's forecasts of the horizon games."""
+    from matchcast.functions.columns import timestamp_literal
+    from matchcast.operators.upsert import upsert
+
+    path = model_path or _default_model_path(spark, tables_dir)
+    scored = _model.win_probability(_model.load_model(path), horizon_rows(spark, tables_dir, as_of))
+    # A game repeated by repeated team-season rows gets one forecast: the mean
+    # of its rows' probabilities.
+    game_cols = ["season", "gamepk", "gamedate", "gamedt", "home_id", "home_team_abbr", "away_id", "away_team_abbr"]
+    per_game = scored.groupBy(*game_cols).agg(F.avg("home_win_prob").alias("home_win_prob"))
+    stamp = timestamp_literal(as_of)
+    new_rows = per_game.select(
+        *game_cols,
+        "home_win_prob",
+        F.bround("home_win_prob", 0).alias("home_win_predicted"),
+        F.to_date(stamp).alias("forecast_date"),
+        stamp.alias("forecast_datetime"),
+    )
+    published = tables.completed_predictions(spark, tables_dir).select(*_forecasts.PUBLISHED_COLUMNS)
+    return upsert(published, new_rows, list(_forecasts.PUBLISHED_KEYS))

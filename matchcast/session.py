@@ -50,14 +50,27 @@ def apply_required_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints, models and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder, so a missing setting is an error.
+    A cluster names it in ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory).  Only a local-mode session without that setting
+    gets a fresh folder of its own, which is then set on the session; on a
+    cluster a missing setting is an error, never a machine-local fallback.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="matchcast-")
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir() or root
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+
+
+def run_folder(spark: SparkSession, kind: str) -> str:
+    """A new, unique folder under the shared checkpoint root for one run's outputs."""
+    import uuid
+
+    return f"{checkpoint_root(spark).rstrip('/')}/{kind}/{uuid.uuid4().hex}"
