@@ -356,7 +356,7 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, tables_dir: str):
-    rows = split_rows(spark, tables_dir).persist()
+    rows = _model.sized_for_fitting(split_rows(spark, tables_dir))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -364,7 +364,7 @@ def cross_validate_candidate(spark: SparkSession, tables_dir: str,
                              candidate=None, folds: int = _model.CV_FOLDS) -> DataFrame:
     """Stratified k-fold accuracy of one candidate on the train split (one row per fold)."""
     train, _ = _train_test(spark, tables_dir)
-    train_folds = _model.assign_folds(train, folds).persist()
+    train_folds = _model.sized_for_fitting(_model.assign_folds(train, folds))
     scores = _model.cross_validate(train_folds, candidate or _model.DEFAULT_CANDIDATE, folds)
     return spark.createDataFrame(scores, _model.FOLD_SCHEMA)
 
@@ -380,19 +380,25 @@ def tune_win_classifier(spark: SparkSession, tables_dir: str, trials: int = _mod
                         folds: int = _model.CV_FOLDS) -> DataFrame:
     """Trial table of the hyper-parameter search on the train split."""
     train, _ = _train_test(spark, tables_dir)
-    train_folds = _model.assign_folds(train, folds).persist()
+    train_folds = _model.sized_for_fitting(_model.assign_folds(train, folds))
     table, _best = _model.tune(spark, train_folds, trials, folds)
     return table
 
 
-def train_win_model(spark: SparkSession, tables_dir: str, model_path: str,
+def train_win_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                     trials: int = _model.SEARCH_TRIALS, folds: int = _model.CV_FOLDS) -> DataFrame:
-    """Whole training job: search, refit the best candidate on all train rows, save the model."""
+    """Whole training job: search, refit the best candidate on all train rows, save the model.
+
+    Returns the trial table with the folder the model was saved to; without
+    ``model_path`` the model goes to a new folder under the shared checkpoint
+    root.
+    """
+    model_path = model_path or run_folder(spark, "models")
     train, _ = _train_test(spark, tables_dir)
-    train_folds = _model.assign_folds(train, folds).persist()
+    train_folds = _model.sized_for_fitting(_model.assign_folds(train, folds))
     table, best = _model.tune(spark, train_folds, trials, folds)
     _model.save_model(_model.fit(train, best), model_path)
-    return table
+    return table.withColumn("model_path", F.lit(model_path))
 
 
 def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
