@@ -66,6 +66,11 @@ SCHEDULE_RESPONSES = _ddl(
     "start_date date, end_date date, http_status int, body string"
 )
 
+# Responses that cannot be ingested, with the reason.
+QUARANTINED_RESPONSES = _ddl(
+    "response_id bigint, fetched_at timestamp, http_status int, reason string, body_length int"
+)
+
 COMPLETED_PREDICTIONS = _ddl(
     "season int, gamepk bigint, gamedate date, gamedt timestamp, home_id bigint, "
     "home_team_abbr string, away_id bigint, away_team_abbr string, home_win_prob double, "
