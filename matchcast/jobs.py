@@ -37,6 +37,16 @@ class FeatureTables:
         self.payroll = tables.payroll_tables(spark, tables_dir)
         self.games = staging.typed_games(self.endpoint, as_of)
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, endpoint: DataFrame, teams: DataFrame, payroll: DataFrame,
+                    as_of: _dt.datetime = DEFAULT_AS_OF) -> "FeatureTables":
+        """Tables built from given DataFrames, e.g. a freshly merged games table."""
+        self = cls.__new__(cls)
+        self.spark, self.tables_dir, self.as_of = spark, None, as_of
+        self.endpoint, self.teams, self.payroll = endpoint, teams, payroll
+        self.games = staging.typed_games(endpoint, as_of)
+        return self
+
     def staged(self) -> DataFrame:
         return staging.stage_schedule(self.endpoint, self.teams, self.as_of)
 
@@ -452,22 +462,20 @@ def model_report(spark: SparkSession, tables_dir: str, candidate=None) -> DataFr
 def forecast_upcoming_games(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                             as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Published table after upserting today's forecasts of the horizon games."""
-    from matchcast.functions.columns import timestamp_literal
     from matchcast.operators.upsert import upsert
 
     path = model_path or _default_model_path(spark, tables_dir)
     scored = _model.win_probability(_model.load_model(path), horizon_rows(spark, tables_dir, as_of))
-    # A game repeated by repeated team-season rows gets one forecast: the mean
-    # of its rows' probabilities.
-    game_cols = ["season", "gamepk", "gamedate", "gamedt", "home_id", "home_team_abbr", "away_id", "away_team_abbr"]
-    per_game = scored.groupBy(*game_cols).agg(F.avg("home_win_prob").alias("home_win_prob"))
-    stamp = timestamp_literal(as_of)
-    new_rows = per_game.select(
-        *game_cols,
-        "home_win_prob",
-        F.bround("home_win_prob", 0).alias("home_win_predicted"),
-        F.to_date(stamp).alias("forecast_date"),
-        stamp.alias("forecast_datetime"),
-    )
+    new_rows = _forecasts.publishable_forecasts(scored, as_of)
     published = tables.completed_predictions(spark, tables_dir).select(*_forecasts.PUBLISHED_COLUMNS)
     return upsert(published, new_rows, list(_forecasts.PUBLISHED_KEYS))
+
+
+# --- scheduled runs -------------------------------------------------------------------
+
+def daily_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                  as_of: _dt.datetime = DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
+    """The scheduled run; see ``plans.refresh.daily_refresh``.  Returns its report."""
+    from matchcast.plans import refresh
+
+    return refresh.daily_refresh(spark, tables_dir, out_root or run_folder(spark, "daily-refresh"), as_of, model_path)
