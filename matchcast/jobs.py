@@ -388,10 +388,15 @@ def fit_win_classifier(spark: SparkSession, tables_dir: str, candidate=None) ->
 
 def tune_win_classifier(spark: SparkSession, tables_dir: str, trials: int = _model.SEARCH_TRIALS,
                         folds: int = _model.CV_FOLDS) -> DataFrame:
-    """Trial table of the hyper-parameter search on the train split."""
+    """Trial table of the hyper-parameter search on the train split.
+
+    The best trial is refitted on all train rows and saved in a new folder
+    under the shared checkpoint root.
+    """
     train, _ = _train_test(spark, tables_dir)
     train_folds = _model.sized_for_fitting(_model.assign_folds(train, folds))
-    table, _best = _model.tune(spark, train_folds, trials, folds)
+    table, best = _model.tune(spark, train_folds, trials, folds)
+    _model.save_model(_model.fit(train, best), run_folder(spark, "models"))
     return table
 
 
