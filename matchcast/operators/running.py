@@ -41,6 +41,10 @@ def _fill_value(data_type: T.DataType) -> Column:
     return F.lit(0).cast(data_type)
 
 
+def _measure_type(df: DataFrame, j: int) -> T.DataType:
+    return df.schema[f"{_PREFIX}m{j}"].dataType
+
+
 def prior_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -49,6 +53,7 @@ def prior_totals(
     measures: Mapping[str, Column],
     row_count: str | None = None,
     dedupe: bool = False,
+    ties: str = "exclude",
 ) -> DataFrame:
     """Add, for every row, totals of ``measures`` over earlier rows of its key.
 
@@ -59,6 +64,12 @@ def prior_totals(
     ``row_count``, when given, names the count of earlier rows (0 for the
     first).  With ``dedupe`` exact repeated input rows are dropped first, in
     the same shuffle.
+
+    ``ties`` says what "earlier" means for rows equal in every ``order``
+    column: with ``"exclude"`` (the default) they never count each other, so
+    the result does not depend on the physical row order; with ``"rows"``
+    they are counted one after another in an arbitrary order, as in a
+    ``ROWS`` frame (used where a dense running count is wanted).
     """
     schema = {f.name: f.dataType for f in df.schema.fields}
     original = list(df.columns)
@@ -83,11 +94,26 @@ def prior_totals(
         # keys include the shuffle keys: no second shuffle.
         x = x.dropDuplicates()
 
-    in_chunk = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local_cols: dict[str, Column] = {f"{_PREFIX}lrows": F.count(F.lit(1)).over(in_chunk)}
-    for j in range(len(names)):
-        m = F.col(f"{_PREFIX}m{j}")
-        local_cols[f"{_PREFIX}ls{j}"] = F.sum(m).over(in_chunk)
+    local_cols: dict[str, Column] = {}
+    if ties == "rows":
+        in_chunk = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        local_cols[f"{_PREFIX}lrows"] = F.count(F.lit(1)).over(in_chunk)
+        for j in range(len(names)):
+            local_cols[f"{_PREFIX}ls{j}"] = F.sum(F.col(f"{_PREFIX}m{j}")).over(in_chunk)
+    elif ties == "exclude":
+        # Totals up to and including the current row's peers, minus the
+        # peers' own totals.  The peer window is partitioned by a superset of
+        # the shuffle keys, so it reuses the same exchange.
+        upto = Window.partitionBy(*part).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        peers = Window.partitionBy(*part, *order)
+        local_cols[f"{_PREFIX}lrows"] = F.count(F.lit(1)).over(upto) - F.count(F.lit(1)).over(peers)
+        for j in range(len(names)):
+            m = F.col(f"{_PREFIX}m{j}")
+            earlier = F.count(m).over(upto) - F.count(m).over(peers)
+            total = F.sum(m).over(upto) - F.coalesce(F.sum(m).over(peers), F.lit(0).cast(_measure_type(x, j)))
+            local_cols[f"{_PREFIX}ls{j}"] = F.when(earlier > 0, total)
+    else:
+        raise ValueError(f"ties must be 'exclude' or 'rows', not {ties!r}")
     local = x.withColumns(local_cols)
 
     chunk_aggs = [F.count(F.lit(1)).alias(f"{_PREFIX}trows")]

@@ -180,7 +180,7 @@ w AS (
         SUM(opponent_score) OVER p AS allowed
     FROM team_games
     WINDOW p AS (PARTITION BY team_id, gametype, season ORDER BY gamedt, gamepk
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)
 )
 SELECT team_id, season, gamepk, gamedate, gamedt, gametype, opponent, game_status, team_win, team_score,
     opponent_score, home_game,
