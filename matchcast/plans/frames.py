@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.columns import difference, timestamp_literal, timestamp_ntz_literal
+from matchcast.operators.joins import DEFAULT_BROADCAST_ROWS
 from matchcast.schemas import MODELING_FRAME, PREDICTION_FRAME, SIDES
 from matchcast.settings import (
     EXCLUDED_TRAINING_SEASONS,
@@ -113,13 +114,19 @@ def matchup_features(staged: DataFrame, team_features: DataFrame, pitcher_featur
         cols += _starter_columns(s)
     wide = games.select(*cols)
 
-    stats = season_stats.select("season", "team_id", *sorted(set(SEASON_STATS.values())))
+    # Team-season rows grow with teams x seasons, not with games: after a
+    # row-count check both per-side copies are broadcast, so the game rows
+    # are not shuffled by (season, team) twice.
+    stats = season_stats.select("season", "team_id", *sorted(set(SEASON_STATS.values()))).persist()
+    small = stats.count() <= DEFAULT_BROADCAST_ROWS
     for s in SIDES:
         side = stats.select(
             F.col("season").alias(f"__{s}_season"),
             F.col("team_id").alias(f"__{s}_team"),
             *[F.col(source).alias(name.format(s=s)) for name, source in SEASON_STATS.items()],
         )
+        if small:
+            side = F.broadcast(side)
         wide = wide.join(
             side,
             (wide["season"] == side[f"__{s}_season"]) & (wide[f"{s}_id"] == side[f"__{s}_team"]),
