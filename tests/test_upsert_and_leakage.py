@@ -85,3 +85,32 @@ def test_changing_a_game_line_leaves_earlier_pitcher_features_unchanged(spark, g
     after = _up_to(pitchers.pitcher_features(changed), pick)
     cols = [c for c in before.columns if "game" not in c or c in ("gamepk", "gamedt")]
     assert before.select(*cols).exceptAll(after.select(*cols)).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_prior_totals_equal_brute_force(spark, seed):
+    import random
+
+    from matchcast.operators.running import prior_totals
+
+    rng = random.Random(seed)
+    # Made-up rows: NULL keys form their own group, order values repeat
+    # (ties), measures are sometimes NULL, and a key spans several chunks.
+    rows = [
+        (rng.choice([None, 1, 2, 3]), rng.randint(0, 12), rng.randint(0, 3), rng.choice([None, 0, 1, 5, 7]))
+        for _ in range(300)
+    ]
+    df = spark.createDataFrame(rows, "k int, t int, u int, m int").repartition(5)
+    got = prior_totals(
+        df, keys=("k",), order=("t", "u"), chunk=(F.col("t") / 4).cast("int"),
+        measures={"total": F.col("m").cast("long")}, row_count="n",
+    ).collect()
+
+    def expected(k, t, u):
+        earlier = [r for r in rows if r[0] == k and (r[1], r[2]) < (t, u)]
+        values = [r[3] for r in earlier if r[3] is not None]
+        return len(earlier), (sum(values) if values else None)
+
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["n"], r["total"]) == expected(r["k"], r["t"], r["u"]), r
