@@ -456,12 +456,21 @@ def score_win_probability(spark: SparkSession, tables_dir: str, model_path: str
     )
 
 
-def model_report(spark: SparkSession, tables_dir: str, candidate=None) -> DataFrame:
-    """Accuracy, Brier score and calibration of a fitted model on the held-out split."""
-    train, test = _train_test(spark, tables_dir)
+def model_report(spark: SparkSession, tables_dir: str, candidate=None, test_rows: DataFrame | None = None) -> DataFrame:
+    """Accuracy, Brier score and calibration of a fitted model on the held-out split.
+
+    The held-out split is reported as 'validation'; ``test_rows`` (model
+    input rows with ``label``, e.g. a later season kept apart) add a 'test'
+    split.
+    """
+    train, held_out = _train_test(spark, tables_dir)
     fitted = _model.fit(train, candidate or _model.DEFAULT_CANDIDATE)
-    scored = _model.win_probability(fitted, test).withColumn("split", F.lit("validation"))
-    return _model.quality_report(scored.select("split", "label", "home_win_prob"))
+    parts = [("validation", held_out)] + ([("test", test_rows)] if test_rows is not None else [])
+    scored = None
+    for name, rows in parts:
+        part = _model.win_probability(fitted, rows).select(F.lit(name).alias("split"), "label", "home_win_prob")
+        scored = part if scored is None else scored.unionByName(part)
+    return _model.quality_report(scored)
 
 
 def forecast_upcoming_games(spark: SparkSession, tables_dir: str, model_path: str | None = None,
