@@ -219,3 +219,32 @@ def flatten(responses: DataFrame) -> DataFrame:
     return game_objects(responses).select(
         "response_id", "fetched_at", "has_resume_key", *flat_game_columns()
     )
+
+
+def read_landed_files(spark, path: str, http_status: int = 200) -> DataFrame:
+    """Responses landed as one JSON file per fetch, in the landed-responses layout.
+
+    For a landing where the fetcher writes each response body to its own
+    file instead of a table row.  Each file becomes one response: the body
+    is the whole file text, the fetch time is the file's modification time,
+    and ``response_id`` is a stable hash of the file path, so versions fetched
+    at the same instant still have a fixed order.  League, team and the
+    requested window are not recorded in such files and are NULL.  Only
+    successful responses are written this way, so ``http_status`` is given.
+    """
+    from matchcast.schemas import SCHEDULE_RESPONSES
+
+    raw = spark.read.option("wholetext", True).text(path)
+    meta = F.col("_metadata")
+    cols = {
+        "response_id": F.xxhash64(meta["file_path"]),
+        "fetched_at": meta["file_modification_time"],
+        "http_status": F.lit(http_status),
+        "body": F.col("value"),
+    }
+    return raw.select(
+        *[
+            (cols[f.name] if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in SCHEDULE_RESPONSES.fields
+        ]
+    )

@@ -30,3 +30,28 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 
     tables_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, tables_dir), sql, tables_dir, tol=1e-9)
+
+
+def test_landed_json_files_read_as_responses(spark, scratch):
+    import json
+
+    from matchcast.plans.ingest import kept_versions
+    from matchcast.sources.responses import read_landed_files
+
+    # Made-up response bodies, one file each; the second is truncated.
+    game = {"gamePk": 7, "gameType": "R", "gameDate": "2025-07-06T23:05:00Z", "officialDate": "2025-07-06",
+            "status": {"statusCode": "S"},
+            "teams": {"home": {"team": {"id": 1}}, "away": {"team": {"id": 2}}}}
+    good = json.dumps({"totalGames": 1, "dates": [{"date": "2025-07-06", "games": [game]}]})
+    with open(f"{scratch}/a.json", "w") as f:
+        f.write(good)
+    with open(f"{scratch}/b.json", "w") as f:
+        f.write(good[:30])
+    responses = read_landed_files(spark, scratch)
+    assert responses.count() == 2
+    assert responses.where("fetched_at IS NULL OR response_id IS NULL").count() == 0
+    versions = kept_versions(responses, None).collect()
+    assert [(v["gamepk"], v["home_id"], v["away_id"]) for v in versions] == [(7, 1, 2)]
+    from matchcast.sources.responses import quarantined
+
+    assert [r["reason"] for r in quarantined(responses).collect()] == ["malformed_json"]
