@@ -18,6 +18,7 @@ from matchcast.plans import forecasts as _forecasts
 from matchcast.plans import frames, pitchers, staging, team_games, team_seasons
 from matchcast.plans import ingest as _ingest
 from matchcast.plans import model as _model
+from matchcast.plans.features import FeatureTables
 from matchcast.schemas import STAGED_SCHEDULE
 from matchcast.session import run_folder
 from matchcast.settings import DEFAULT_AS_OF, DEFAULT_STANDINGS_DATE
@@ -25,61 +26,12 @@ from matchcast.sources import responses as _landed
 from matchcast.sources import tables
 
 
-class FeatureTables:
-    """The staged, intermediate and frame tables of one run, built lazily."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF):
-        self.spark = spark
-        self.tables_dir = tables_dir
-        self.as_of = as_of
-        self.endpoint = tables.schedule_endpoint(spark, tables_dir)
-        self.teams = tables.team_ids(spark, tables_dir)
-        self.payroll = tables.payroll_tables(spark, tables_dir)
-        self.games = staging.typed_games(self.endpoint, as_of)
-
-    @classmethod
-    def from_frames(cls, spark: SparkSession, endpoint: DataFrame, teams: DataFrame, payroll: DataFrame,
-                    as_of: _dt.datetime = DEFAULT_AS_OF) -> "FeatureTables":
-        """Tables built from given DataFrames, e.g. a freshly merged games table."""
-        self = cls.__new__(cls)
-        self.spark, self.tables_dir, self.as_of = spark, None, as_of
-        self.endpoint, self.teams, self.payroll = endpoint, teams, payroll
-        self.games = staging.typed_games(endpoint, as_of)
-        return self
-
-    def staged(self) -> DataFrame:
-        return staging.stage_schedule(self.endpoint, self.teams, self.as_of)
-
-    def team_rows(self) -> DataFrame:
-        return team_games.games_by_team(self.games)
-
-    def team_features(self) -> DataFrame:
-        return team_games.team_game_features(self.games)
-
-    def pitcher_features(self, innings: str = "decimal") -> DataFrame:
-        return pitchers.pitcher_features(self.games, innings)
-
-    def season_stats(self) -> DataFrame:
-        return team_seasons.team_season_statistics(self.teams, self.payroll, self.team_rows())
-
-    def matchups(self) -> DataFrame:
-        return frames.matchup_features(
-            self.staged(), self.team_features(), self.pitcher_features(), self.season_stats(), self.as_of
-        )
-
-    def modeling_frame(self) -> DataFrame:
-        return frames.modeling_frame(self.matchups())
-
-    def prediction_frame(self) -> DataFrame:
-        return frames.prediction_frame(self.matchups(), self.as_of)
-
-
 # --- staged and intermediate tables -------------------------------------------------
 
 
 def stage_schedule(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Staged schedule (36 columns), checked against its declared schema."""
-    return checks.enforce_contract(FeatureTables(spark, tables_dir, as_of).staged(), STAGED_SCHEDULE)
+    return checks.enforce_contract(FeatureTables.from_folder(spark, tables_dir, as_of).staged(), STAGED_SCHEDULE)
 
 
 def attach_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,66 +40,66 @@ def attach_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems of the staged schedule against its declared schema (none when it conforms)."""
-    staged = FeatureTables(spark, tables_dir).staged()
+    staged = FeatureTables.from_folder(spark, tables_dir).staged()
     return checks.contract_violations(spark, staged, STAGED_SCHEDULE)
 
 
 def games_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeatureTables(spark, tables_dir).team_rows()
+    return FeatureTables.from_folder(spark, tables_dir).team_rows()
 
 
 def build_team_game_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from matchcast.schemas import TEAM_GAME_FEATURES
 
-    return checks.enforce_contract(FeatureTables(spark, tables_dir).team_features(), TEAM_GAME_FEATURES)
+    return checks.enforce_contract(FeatureTables.from_folder(spark, tables_dir).team_features(), TEAM_GAME_FEATURES)
 
 
 def team_running_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return team_games.team_running_record(FeatureTables(spark, tables_dir).games)
+    return team_games.team_running_record(FeatureTables.from_folder(spark, tables_dir).games)
 
 
 def team_running_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return team_games.team_running_runs(FeatureTables(spark, tables_dir).games)
+    return team_games.team_running_runs(FeatureTables.from_folder(spark, tables_dir).games)
 
 
 def team_season_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return team_games.team_season_records(FeatureTables(spark, tables_dir).team_rows())
+    return team_games.team_season_records(FeatureTables.from_folder(spark, tables_dir).team_rows())
 
 
 def team_standings_as_of(spark: SparkSession, tables_dir: str,
                          on_date: _dt.date = DEFAULT_STANDINGS_DATE) -> DataFrame:
-    ft = FeatureTables(spark, tables_dir)
+    ft = FeatureTables.from_folder(spark, tables_dir)
     return team_games.standings_as_of(ft.team_rows(), ft.teams, on_date)
 
 
 def games_by_pitcher(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pitchers.games_by_pitcher(FeatureTables(spark, tables_dir).games)
+    return pitchers.games_by_pitcher(FeatureTables.from_folder(spark, tables_dir).games)
 
 
 def build_pitcher_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from matchcast.schemas import PITCHER_FEATURES
 
-    return checks.enforce_contract(FeatureTables(spark, tables_dir).pitcher_features(), PITCHER_FEATURES)
+    return checks.enforce_contract(FeatureTables.from_folder(spark, tables_dir).pitcher_features(), PITCHER_FEATURES)
 
 
 def pitcher_features_true_innings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeatureTables(spark, tables_dir).pitcher_features(innings="thirds")
+    return FeatureTables.from_folder(spark, tables_dir).pitcher_features(innings="thirds")
 
 
 def pitcher_season_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pitchers.pitcher_season_to_date(FeatureTables(spark, tables_dir).games)
+    return pitchers.pitcher_season_to_date(FeatureTables.from_folder(spark, tables_dir).games)
 
 
 def pitcher_career_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pitchers.pitcher_career_to_date(FeatureTables(spark, tables_dir).games)
+    return pitchers.pitcher_career_to_date(FeatureTables.from_folder(spark, tables_dir).games)
 
 
 def pitcher_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pitchers.pitcher_season_totals(pitchers.games_by_pitcher(FeatureTables(spark, tables_dir).games))
+    return pitchers.pitcher_season_totals(pitchers.games_by_pitcher(FeatureTables.from_folder(spark, tables_dir).games))
 
 
 def pitcher_previous_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pitchers.pitcher_previous_season(FeatureTables(spark, tables_dir).games)
+    return pitchers.pitcher_previous_season(FeatureTables.from_folder(spark, tables_dir).games)
 
 
 def normalize_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,14 +115,14 @@ def payroll_z_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_last_season_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ft = FeatureTables(spark, tables_dir)
+    ft = FeatureTables.from_folder(spark, tables_dir)
     return team_seasons.team_last_season_wins(ft.teams, ft.payroll, ft.team_rows())
 
 
 def build_team_season_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from matchcast.schemas import TEAM_SEASON_STATISTICS
 
-    return checks.enforce_contract(FeatureTables(spark, tables_dir).season_stats(), TEAM_SEASON_STATISTICS)
+    return checks.enforce_contract(FeatureTables.from_folder(spark, tables_dir).season_stats(), TEAM_SEASON_STATISTICS)
 
 
 # --- frames ---------------------------------------------------------------------------
@@ -179,40 +131,40 @@ def build_team_season_statistics(spark: SparkSession, tables_dir: str) -> DataFr
 def matchup_features(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from matchcast.schemas import PREDICTION_FRAME
 
-    m = FeatureTables(spark, tables_dir, as_of).matchups()
+    m = FeatureTables.from_folder(spark, tables_dir, as_of).matchups()
     return m.select(*[f.name for f in PREDICTION_FRAME.fields])
 
 
 def build_modeling_frame(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return FeatureTables(spark, tables_dir, as_of).modeling_frame()
+    return FeatureTables.from_folder(spark, tables_dir, as_of).modeling_frame()
 
 
 def build_prediction_frame(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return FeatureTables(spark, tables_dir, as_of).prediction_frame()
+    return FeatureTables.from_folder(spark, tables_dir, as_of).prediction_frame()
 
 
 def attach_probable_pitchers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ft = FeatureTables(spark, tables_dir)
+    ft = FeatureTables.from_folder(spark, tables_dir)
     return frames.attach_probable_pitchers(ft.games, ft.pitcher_features())
 
 
 def attach_team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ft = FeatureTables(spark, tables_dir)
+    ft = FeatureTables.from_folder(spark, tables_dir)
     return frames.attach_team_form(ft.games, ft.team_features())
 
 
 def exclude_training_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = FeatureTables(spark, tables_dir).modeling_frame()
+    frame = FeatureTables.from_folder(spark, tables_dir).modeling_frame()
     return frames.exclude_training_seasons(frame).select("gamepk", "season", "home_win")
 
 
 def forecast_horizon_games(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    frame = FeatureTables(spark, tables_dir, as_of).prediction_frame()
+    frame = FeatureTables.from_folder(spark, tables_dir, as_of).prediction_frame()
     return frames.forecast_horizon(frame, as_of).select("gamepk", "gamedate", "gamedt", "home_id", "away_id")
 
 
 def _both_frames(spark: SparkSession, tables_dir: str, as_of: _dt.datetime):
-    ft = FeatureTables(spark, tables_dir, as_of)
+    ft = FeatureTables.from_folder(spark, tables_dir, as_of)
     matchups = ft.matchups()
     return [
         ("modeling_frame", frames.modeling_frame(matchups)),
@@ -349,7 +301,7 @@ def publish_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_rows(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Training rows: the frame without excluded seasons, features filled, labelled."""
-    frame = frames.exclude_training_seasons(FeatureTables(spark, tables_dir, as_of).modeling_frame())
+    frame = frames.exclude_training_seasons(FeatureTables.from_folder(spark, tables_dir, as_of).modeling_frame())
     return _model.select_features(frame)
 
 
@@ -426,7 +378,7 @@ def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
 
 def horizon_rows(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Prediction-frame rows of the forecast horizon with model features filled."""
-    frame = FeatureTables(spark, tables_dir, as_of).prediction_frame()
+    frame = FeatureTables.from_folder(spark, tables_dir, as_of).prediction_frame()
     return _model.fill_features(frames.forecast_horizon(frame, as_of))
 
 
