@@ -2,14 +2,13 @@
 
 The global n-gram order is cut into fragments.  Every fragment sees its part
 of all documents, drops n-grams that only one text has and tells how common
-the others are.  Rare n-grams come first in the order, so two similar texts
-must share one of the first few of those they have left.  Candidate pairs get
-their overlap counted fragment by fragment, and the counts are summed.
-
-Links are only needed to find out which documents belong together.  Each
-round therefore compares the members of a candidate group with one member of
-another component, and pairs already known to be connected are skipped.  A
-last round compares whatever pairs across components remain.
+the others are.  A text that keeps too few n-grams has no similar text.  Of
+the others, two similar ones share one of their first few n-grams, rarest
+first; following these connects all candidates into clusters.  Inside a
+cluster overlaps are counted fragment by fragment and summed per pair.
+
+Clusters are compared in blocks of bounded size.  A task returns for each
+text one link to a connected one, never all pairs.
 """
 
 from __future__ import annotations
@@ -120,34 +119,48 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
     return columns.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def fragment_postings(docs: DataFrame, n: int, fragments: int) -> DataFrame:
-    """N-grams of all texts by fragment, packed so that a task sends one row per chunk and fragment.
+PACKED_SCHEMA = "part int, sets binary, sizes binary, counts binary, grams binary"
+
+
+def packed(part: np.ndarray, names: np.ndarray, sizes: np.ndarray, owner: np.ndarray, grams: np.ndarray) -> pa.Table:
+    """N-grams of many sets as one row per part, in the layout of ``PACKED_SCHEMA``.
 
-    A row lists sets, their sizes, how many n-grams each has in the fragment,
-    and those n-grams as 48-bit numbers.
+    A row lists its sets, their sizes, how many n-grams each has in the part,
+    and those n-grams.  ``owner`` points from an n-gram to its set.
     """
-    low = np.uint64((1 << NGRAM_BITS) - 1)
-    schema = "fragment int, sets binary, sizes binary, counts binary, grams binary"
+    order = np.lexsort((owner, part))
+    part, owner, grams = part[order], owner[order], grams[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [len(part)]
+    columns: dict[str, list] = {name: [] for name in ("part", "sets", "sizes", "counts", "grams")}
+    for a, b in zip(cuts, cuts[1:]):
+        own, counts = np.unique(owner[a:b], return_counts=True)
+        columns["part"].append(int(part[a]))
+        columns["sets"].append(names[own].astype("<i8").tobytes())
+        columns["sizes"].append(sizes[own].astype("<i4").tobytes())
+        columns["counts"].append(counts.astype("<i4").tobytes())
+        columns["grams"].append(grams[a:b].tobytes())
+    return pa.table(columns, pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in list(columns)[1:])]))
+
+
+def unpacked(table: pa.Table, gram_type: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Names and sizes of the sets of packed rows, the owner of each n-gram, and the n-grams."""
+    names, sizes, counts, grams = (
+        np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=kind)
+        for column, kind in (("sets", "<i8"), ("sizes", "<i4"), ("counts", "<i4"), ("grams", gram_type))
+    )
+    return names, sizes, np.repeat(np.arange(len(counts)), counts), grams
 
-    def packed(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        names = np.array(list(sets), dtype=np.int64)
-        sizes = np.array([len(s) for s in sets.values()], dtype=np.int32)
+
+def fragment_postings(docs: DataFrame, n: int, fragments: int) -> DataFrame:
+    """N-grams of all texts by fragment of the global order, as 48-bit numbers in six bytes."""
+
+    def fragment_rows(sets: dict[int, np.ndarray]) -> list[pa.RecordBatch]:
         grams = np.concatenate(list(sets.values()))
-        owner = np.repeat(np.arange(len(names)), sizes)
-        fragment = (grams >> np.uint64(NGRAM_BITS)).astype(np.int64) * fragments >> 64 - NGRAM_BITS
-        order = np.argsort(fragment, kind="stable")
-        grams, owner = grams[order] & low, owner[order]
-        cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
-        rows = []
-        for f, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a < b:
-                own, counts = np.unique(owner[a:b], return_counts=True)
-                six_bytes = grams[a:b].view("<u2").reshape(-1, 4)[:, :3].tobytes()
-                rows.append((f, names[own].tobytes(), sizes[own].tobytes(), counts.astype(np.int32).tobytes(), six_bytes))
-        return pa.RecordBatch.from_pylist(
-            [dict(zip(("fragment", "sets", "sizes", "counts", "grams"), row)) for row in rows],
-            schema=pa.schema([("fragment", pa.int32()), *((c, pa.binary()) for c in ("sets", "sizes", "counts", "grams"))]),
-        )
+        sizes = np.array([len(s) for s in sets.values()])
+        part = (grams >> np.uint64(NGRAM_BITS)).astype(np.int64) * fragments >> 64 - NGRAM_BITS
+        six_bytes = np.ascontiguousarray(grams.view("<u2").reshape(-1, 4)[:, :3]).view("V6").ravel()
+        names = np.array(list(sets), dtype=np.int64)
+        return packed(part, names, sizes, np.repeat(np.arange(len(names)), sizes), six_bytes).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,36 +170,31 @@ def fragment_postings(docs: DataFrame, n: int, fragments: int) -> DataFrame:
                     sets[set_name(grams)] = grams
                     held += len(grams)
                 if held >= CHUNK_BYTES:
-                    yield packed(sets)
+                    yield from fragment_rows(sets)
                     sets, held = {}, 0
             if sets:
-                yield packed(sets)
+                yield from fragment_rows(sets)
 
-    return docs.select(whole_text().alias("text")).mapInArrow(run, schema)
+    return docs.select(whole_text().alias("text")).mapInArrow(run, PACKED_SCHEMA)
 
 
-def shared_ngrams(postings: DataFrame) -> DataFrame:
-    """Per fragment and set: the n-grams that at least two sets have, as sortable keys.
+def shared_ngrams(postings: DataFrame, parts: int) -> DataFrame:
+    """N-grams that at least two sets have, as sortable keys, dealt into parts by set.
 
     A key holds the number of sets with the n-gram above its 48 bits, so
     ascending keys are the global order, rarest first.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        def joined(column: str, kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=kind)
-
-        counts, six_bytes = joined("counts", "<i4"), joined("grams", "<u2").reshape(-1, 3)
+        names, sizes, owner, six_bytes = unpacked(table, "V6")
         grams = np.zeros((len(six_bytes), 4), dtype="<u2")
-        grams[:, :3] = six_bytes
+        grams[:, :3] = six_bytes.view("<u2").reshape(-1, 3)
         grams = grams.view("<u8").ravel()
-        owner = np.repeat(np.arange(len(counts)), counts)
         order = np.argsort(grams, kind="stable")
         grams, owner = grams[order], owner[order]
         same = grams[1:] == grams[:-1]
         several = np.concatenate([same, [False]]) | np.concatenate([[False], same])
         grams, owner = grams[several], owner[several]
-        names, sizes = joined("sets", "<i8"), joined("sizes", "<i4")
         # A text that several tasks met is listed once.
         order = np.lexsort((names[owner], grams))
         grams, owner = grams[order], owner[order]
@@ -197,30 +205,103 @@ def shared_ngrams(postings: DataFrame) -> DataFrame:
         frequency = frequency[group]
         grams, owner, frequency = grams[frequency > 1], owner[frequency > 1], frequency[frequency > 1]
         keys = (np.minimum(frequency, COMMON_MOST).astype(np.int64) << NGRAM_BITS) | grams.astype(np.int64)
+        return packed(names[owner] % parts, names, sizes, owner, keys)
+
+    return postings.groupBy("part").applyInArrow(run, PACKED_SCHEMA)
+
+
+def candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
+    """Sets that share enough n-grams with others to be similar to one of them.
+
+    ``keys`` holds all shared n-grams in the global order.  A similar set has
+    at least one of the first ``prefix`` of them.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        names, sizes, owner, keys = unpacked(table, "<i8")
         order = np.lexsort((keys, names[owner]))
         keys, owner = keys[order], owner[order]
-        ids, first, lengths = np.unique(names[owner], return_index=True, return_counts=True)
+        ids, first, counts = np.unique(names[owner], return_index=True, return_counts=True)
+        size = sizes[owner[first]].astype(np.int64)
+        needed = -(-size * percent // 100)
+        near = counts >= needed
+        kept = keys[np.repeat(near, counts)]
         return pa.table(
             {
-                "fragment": pa.array(np.full(len(ids), table.column("fragment")[0].as_py(), dtype=np.int32)),
-                "set_id": pa.array(ids),
-                "n": pa.array(sizes[owner[first]].astype(np.int64)),
-                "keys": pa.ListArray.from_arrays(
-                    np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(keys, pa.int64())
-                ),
+                "set_id": pa.array(ids[near]),
+                "n": pa.array(size[near]),
+                "prefix": pa.array((counts - needed + 1)[near].astype(np.int32)),
+                "keys": pa.ListArray.from_arrays(np.cumsum([0, *counts[near]]).astype(np.int32), pa.array(kept, pa.int64())),
             }
         )
 
-    return postings.groupBy("fragment").applyInArrow(run, "fragment int, set_id long, n long, keys array<long>")
-
+    return shared.groupBy("part").applyInArrow(run, "set_id long, n long, prefix int, keys array<long>")
+
+
+def count_overlaps(owner: np.ndarray, keys: np.ndarray, sets: int, fragments: int = 8) -> np.ndarray:
+    """Overlap of every two different sets, summed over fragments of the n-gram order."""
+    overlap = np.zeros((sets, sets), dtype=np.int32)
+    fragment = (keys & ((1 << NGRAM_BITS) - 1)) * fragments >> NGRAM_BITS
+    for part in range(fragments):
+        own, key = owner[fragment == part], keys[fragment == part]
+        _, gram, frequency = np.unique(key, return_inverse=True, return_counts=True)
+        # N-grams of many sets are columns of a matrix; its product with itself counts them.
+        many = np.flatnonzero(frequency > 16)
+        for first in range(0, len(many), 4096):
+            column = np.full(len(frequency), -1)
+            column[many[first : first + 4096]] = np.arange(len(many[first : first + 4096]))
+            inside = column[gram] >= 0
+            has = np.zeros((sets, column.max() + 1), dtype=np.float32)
+            has[own[inside], column[gram[inside]]] = 1
+            overlap += (has @ has.T).astype(np.int32)
+        # The others are sorted, and each is paired with the next equal one, the one after it, and so on.
+        few = frequency[gram] <= 16
+        own, gram = own[few], gram[few]
+        order = np.argsort(gram, kind="stable")
+        own, gram = own[order], gram[order]
+        for shift in range(1, 16):
+            at = np.flatnonzero(gram[shift:] == gram[:-shift])
+            np.add.at(overlap, (own[at], own[at + shift]), 1)
+            np.add.at(overlap, (own[at + shift], own[at]), 1)
+    return overlap
+
+
+def similar_sets(clustered: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each cluster.
+
+    Small clusters share a task.  A large one is cut into blocks, and every
+    two blocks meet in a task.
+    """
 
-def overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """Sum the partial overlaps of each pair (a, b) over the fragments; adds ``overlap`` and both set sizes."""
-    left = segments.select("fragment", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("keys").alias("keys_a"))
-    right = segments.select("fragment", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("keys").alias("keys_b"))
-    both = pairs.join(left, "a").join(right, ["b", "fragment"])
-    partial = F.size(F.array_intersect("keys_a", "keys_b"))
-    return both.groupBy("a", "b", "n_a", "n_b").agg(F.sum(partial).alias("overlap"))
+    def run(table: pa.Table) -> pa.Table:
+        names, sizes = table.column("set_id").to_numpy(), table.column("n").to_numpy()
+        lists = table.column("keys").combine_chunks()
+        lengths = lists.value_lengths().to_numpy()
+        overlap = count_overlaps(np.repeat(np.arange(len(names)), lengths), lists.flatten().to_numpy(), len(names))
+        linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
+        np.fill_diagonal(linked, True)
+        label, before = np.arange(len(names)), None
+        while before is None or (label != before).any():
+            before = label
+            label = np.array([label[row].min() for row in linked])
+            label = label[label]
+        moved = label != np.arange(len(names))
+        return pa.table({"a": names[moved], "b": names[label[moved]]})
+
+    sizes = clustered.groupBy("component").agg(F.count("*").alias("size"))
+    tasks = max(1, -(-clustered.count() // block_sets))
+    blocks = F.ceil(F.col("size") / block_sets).cast("int")
+    placed = clustered.join(sizes, "component").select(
+        "set_id", "n", "keys", blocks.alias("blocks"),
+        F.when(blocks > 1, F.col("component")).otherwise(F.pmod("component", F.lit(tasks))).alias("task"),
+        F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("own"),
+    )
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select(
+        "task", (F.col("blocks") > 1).alias("large"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        "set_id", "n", "keys",
+    )
+    return placed.groupBy("task", "large", "i", "j").applyInArrow(run, "a long, b long")
 
 
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -251,45 +332,21 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
-def linked_sets(docs: DataFrame, n: int, percent: int, fragments: int, leader_rounds: int) -> DataFrame:
-    """Component label of every n-gram set that has a link to another set."""
-    segments = saved(shared_ngrams(fragment_postings(docs, n, fragments)), "ngram-segments")
-    gathered = segments.groupBy("set_id").agg(F.first("n").alias("n"), F.flatten(F.collect_list("keys")).alias("keys"))
-    # A link needs this many common n-grams, so a text with more unique ones has none.
-    needed = F.ceil(F.col("n") * percent / 100)
-    near = gathered.where(F.size("keys") >= needed).withColumn("prefix", (F.size("keys") - needed + 1).cast("int"))
-    tokens = saved(
-        near.select("set_id", F.explode(F.slice(F.sort_array("keys"), F.lit(1), F.col("prefix"))).alias("key")),
-        "ngram-prefixes",
-    )
-    labels = saved(tokens.select("set_id", F.col("set_id").alias("component")).distinct(), "components")
-    tried = None
-    for number in range(leader_rounds + 1):
-        members = tokens.join(labels, "set_id")
-        ends = members.groupBy("key").agg(
-            F.min(F.struct("component", "set_id")).alias("low"), F.max(F.struct("component", "set_id")).alias("high")
-        ).where("low.component <> high.component")
-        if number < leader_rounds:
-            others = ends.select("key", F.explode(F.array("low", "high")).alias("other")).select("key", "other.*")
-        else:
-            others = members.join(ends.select("key"), "key", "left_semi")
-        others = others.select("key", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
-        pairs = members.join(others, "key").where(F.col("component") != F.col("other_component")).select(
-            F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
-        ).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        counted = saved(overlaps(pairs, segments), "ngram-overlaps")
-        if counted.isEmpty():
-            break
-        tried = counted.select("a", "b") if tried is None else tried.union(counted.select("a", "b"))
-        union = F.col("n_a") + F.col("n_b") - F.col("overlap")
-        labels = merge_components(labels, counted.where(100 * F.col("overlap") >= percent * union).select("a", "b"))
-    return labels
+def linked_sets(docs: DataFrame, n: int, percent: int, fragments: int, block_sets: int) -> DataFrame:
+    """Component label of every n-gram set that may have a link to another set."""
+    shared = shared_ngrams(fragment_postings(docs, n, fragments), fragments)
+    near = saved(candidate_sets(shared, percent), "candidate-sets")
+    first_keys = near.select("set_id", F.explode(F.slice("keys", F.lit(1), F.col("prefix"))).alias("key"))
+    smallest = first_keys.groupBy("key").agg(F.min("set_id").alias("b"))
+    together = first_keys.join(smallest, "key").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+    alone = near.select("set_id", F.col("set_id").alias("component"))
+    clusters = merge_components(alone, together)
+    links = similar_sets(near.join(clusters, "set_id"), percent, block_sets)
+    return merge_components(alone, links)
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75, fragment_bytes: int = 32 << 20,
-                          leader_rounds: int = 2) -> DataFrame:
+                          block_sets: int = 1024) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` or more.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
@@ -298,9 +355,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75, fragme
     Repeated rows are repeated in the result.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fragments = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // fragment_bytes))
+    fragments = max(1, -(-size // fragment_bytes))
     sets = saved(document_sets(docs, n), "ngram-sets")
-    labels = linked_sets(docs, n, percent, fragments, leader_rounds)
+    labels = linked_sets(docs, n, percent, fragments, block_sets)
     firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     firsts = firsts.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
