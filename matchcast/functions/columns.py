@@ -56,15 +56,26 @@ def win_flag(home_win: Column | str) -> Column:
     return col_or(home_win).cast("int")
 
 
+# Spark also reads Java's type suffixes and hexadecimal floats as numbers; this pattern does not.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def lenient_number(text: Column | str) -> Column:
     """Text to double; text that is not a decimal number ('-.--', '-', '') gives NULL, never NaN."""
-    value = F.trim(col_or(text).cast("string")).try_cast("double")
+    trimmed = F.trim(col_or(text).cast("string"))
+    value = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
     return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(value)
 
 
+def whole_number(text: Column | str) -> Column:
+    """Text such as '3' or '3.0' to a long; anything that is not a whole number gives NULL."""
+    number = F.trim(col_or(text).cast("string"))
+    return F.when(number.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_replace(number, r"\..*$", "").try_cast("long"))
+
+
 def utc_instant(text: Column | str) -> Column:
     """ISO-8601 text with a zone marker ('2025-07-06T23:05:00Z') to a timestamp."""
-    return F.to_timestamp(col_or(text), "yyyy-MM-dd'T'HH:mm:ssXXX")
+    return F.try_to_timestamp(col_or(text), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
 
 
 def day_bucket(ts: Column | str) -> Column:
@@ -104,7 +115,7 @@ def timestamp_literal(value: _dt.datetime | str) -> Column:
         value = _dt.datetime.fromisoformat(value)
     if value.tzinfo is not None:
         value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).cast("timestamp")
 
 
 def timestamp_ntz_literal(value: _dt.datetime | str) -> Column:

@@ -199,128 +199,3 @@ def attach_team_form(games: DataFrame, team_features: DataFrame) -> DataFrame:
     return out.withColumn(
         "win_pct_diff", difference("home_team_win_percentage_todate", "away_team_win_percentage_todate")
     )
-
-
-# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
-
-def _matchup_sql() -> str:
-    from matchcast.plans.pitchers import PITCHER_FEATURES_SQL
-    from matchcast.plans.staging import STAGED_SCHEDULE_SQL
-    from matchcast.plans.team_games import TEAM_GAME_FEATURES_SQL
-    from matchcast.plans.team_seasons import TEAM_SEASON_STATISTICS_SQL
-
-    return f"""
-WITH a AS ({STAGED_SCHEDULE_SQL}),
-tg AS ({TEAM_GAME_FEATURES_SQL}),
-pf AS ({PITCHER_FEATURES_SQL}),
-ts AS ({TEAM_SEASON_STATISTICS_SQL})
-SELECT a.season, a.gamedate, a.gamepk, a.home_team_abbr, a.away_team_abbr, a.home_win,
-    hj.total_team_wins AS total_home_team_wins_todate,
-    hj.total_team_losses AS total_home_team_losses_todate,
-    hj.team_win_pct AS home_team_win_percentage_todate,
-    aj.total_team_wins AS total_away_team_wins_todate,
-    aj.total_team_losses AS total_away_team_losses_todate,
-    aj.team_win_pct AS away_team_win_percentage_todate,
-    hj.team_win_pct - aj.team_win_pct AS win_pct_diff,
-    hp.pitcher_era_season AS home_pitcher_era_season,
-    ap.pitcher_era_season AS away_pitcher_era_season,
-    hp.pitcher_era_previous_season AS home_pitcher_era_previous_season,
-    ap.pitcher_era_previous_season AS away_pitcher_era_previous_season,
-    hp.pitcher_era_career AS home_pitcher_era_career,
-    ap.pitcher_era_career AS away_pitcher_era_career,
-    hp.cumulative_innings_pitched_season AS home_pitcher_innings_pitched_season,
-    ap.cumulative_innings_pitched_season AS away_pitcher_innings_pitched_season,
-    hp.cumulative_innings_pitched_career AS home_pitcher_innings_pitched_career,
-    ap.cumulative_innings_pitched_career AS away_pitcher_innings_pitched_career,
-    hj.total_team_runs_scored AS total_home_team_runs_scored_todate,
-    hj.total_team_runs_allowed AS total_home_team_runs_allowed_todate,
-    hj.run_differential_per_game AS home_team_run_differential_per_game,
-    hj.runs_per_game AS home_team_runs_per_game,
-    hj.runs_allowed_per_game AS home_team_runs_allowed_per_game,
-    hj.pythagorean_win_percentage AS home_team_pythagorean_win_percentage,
-    hj.total_games_played AS total_home_team_games_played_season,
-    aj.total_team_runs_scored AS total_away_team_runs_scored_todate,
-    aj.total_team_runs_allowed AS total_away_team_runs_allowed_todate,
-    aj.run_differential_per_game AS away_team_run_differential_per_game,
-    aj.runs_per_game AS away_team_runs_per_game,
-    aj.runs_allowed_per_game AS away_team_runs_allowed_per_game,
-    aj.pythagorean_win_percentage AS away_team_pythagorean_win_percentage,
-    aj.total_games_played AS total_away_team_games_played_season,
-    ass.total_team_payroll AS away_team_payroll,
-    hss.total_team_payroll AS home_team_payroll,
-    hss.total_team_payroll - ass.total_team_payroll AS team_payroll_diff,
-    hss.team_total_wins_last_season AS total_home_team_wins_last_season,
-    hss.avg_team_age AS avg_home_team_age,
-    ass.team_total_wins_last_season AS total_away_team_wins_last_season,
-    ass.avg_team_age AS avg_away_team_age,
-    hss.avg_team_age - ass.avg_team_age AS avg_team_age_diff,
-    hss.z_score_payroll AS home_team_payroll_z_score,
-    ass.z_score_payroll AS away_team_payroll_z_score,
-    hss.z_score_payroll - ass.z_score_payroll AS team_payroll_diff_z_score,
-    TIMESTAMP '2025-07-20 12:00:00' AS last_updated_datetime,
-    a.gamedt, a.home_id, a.away_id, a.game_status, a.gametype
-FROM a
-LEFT JOIN pf hp ON a.gamepk = hp.gamepk AND a.home_pitcher_id = hp.pitcher_id
-LEFT JOIN pf ap ON a.gamepk = ap.gamepk AND a.away_pitcher_id = ap.pitcher_id
-LEFT JOIN tg hj ON a.gamepk = hj.gamepk AND a.home_id = hj.team_id AND hj.home_game = 1
-LEFT JOIN tg aj ON a.gamepk = aj.gamepk AND a.away_id = aj.team_id AND aj.home_game = 0
-LEFT JOIN ts hss ON a.season = hss.season AND a.home_id = hss.team_id
-LEFT JOIN ts ass ON a.season = ass.season AND a.away_id = ass.team_id
-"""
-
-
-_MATCHUP_SQL = _matchup_sql()
-_FRAME_COLUMN_LIST = ", ".join(f.name for f in MODELING_FRAME.fields)
-_PREDICTION_COLUMN_LIST = ", ".join(f.name for f in PREDICTION_FRAME.fields)
-
-MATCHUP_FEATURES_SQL = f"SELECT {_PREDICTION_COLUMN_LIST} FROM ({_MATCHUP_SQL})"
-
-MODELING_FRAME_SQL = f"""
-SELECT {_FRAME_COLUMN_LIST} FROM ({_MATCHUP_SQL}) WHERE game_status = 'F' AND gametype = 'R'
-"""
-
-PREDICTION_FRAME_SQL = f"""
-SELECT {_PREDICTION_COLUMN_LIST} FROM ({_MATCHUP_SQL}) WHERE gamedt > TIMESTAMPTZ '2025-07-20 12:00:00+00'
-"""
-
-EXCLUDE_TRAINING_SEASONS_SQL = f"""
-SELECT gamepk, season, home_win FROM ({MODELING_FRAME_SQL}) WHERE season NOT IN (2017, 2020, 2021)
-"""
-
-FORECAST_HORIZON_GAMES_SQL = f"""
-SELECT gamepk, gamedate, gamedt, home_id, away_id FROM ({PREDICTION_FRAME_SQL})
-WHERE gamedate < DATE '2025-07-27' AND gamedt > TIMESTAMPTZ '2025-07-20 12:00:00+00'
-"""
-
-CHECK_UNIQUE_GAMEPK_SQL = f"""
-SELECT 'modeling_frame' AS frame, gamepk, COUNT(*) AS occurrences FROM ({MODELING_FRAME_SQL})
-WHERE gamepk IS NOT NULL GROUP BY gamepk HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'prediction_frame', gamepk, COUNT(*) FROM ({PREDICTION_FRAME_SQL})
-WHERE gamepk IS NOT NULL GROUP BY gamepk HAVING COUNT(*) > 1
-"""
-
-CHECK_NOT_NULL_GAMEPK_SQL = f"""
-SELECT 'modeling_frame' AS frame, COUNT(*) FILTER (WHERE gamepk IS NULL) AS null_rows, COUNT(*) AS total_rows
-FROM ({MODELING_FRAME_SQL})
-UNION ALL
-SELECT 'prediction_frame', COUNT(*) FILTER (WHERE gamepk IS NULL), COUNT(*) FROM ({PREDICTION_FRAME_SQL})
-"""
-
-ATTACH_TEAM_FORM_SQL = f"""
-SELECT DISTINCT gamepk, total_home_team_wins_todate, total_home_team_losses_todate, home_team_win_percentage_todate,
-    total_home_team_runs_scored_todate, total_home_team_runs_allowed_todate, home_team_runs_per_game,
-    home_team_pythagorean_win_percentage, total_home_team_games_played_season,
-    total_away_team_wins_todate, total_away_team_losses_todate, away_team_win_percentage_todate,
-    total_away_team_runs_scored_todate, total_away_team_runs_allowed_todate, away_team_runs_per_game,
-    away_team_pythagorean_win_percentage, total_away_team_games_played_season, win_pct_diff
-FROM ({MATCHUP_FEATURES_SQL})
-"""
-
-ATTACH_PROBABLE_PITCHERS_SQL = f"""
-SELECT DISTINCT gamepk, home_pitcher_era_season, away_pitcher_era_season, home_pitcher_era_previous_season,
-    away_pitcher_era_previous_season, home_pitcher_era_career, away_pitcher_era_career,
-    home_pitcher_innings_pitched_season, away_pitcher_innings_pitched_season,
-    home_pitcher_innings_pitched_career, away_pitcher_innings_pitched_career
-FROM ({MATCHUP_FEATURES_SQL})
-"""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions.columns import timestamp_literal
+from matchcast.functions.columns import day_bucket, lenient_number, timestamp_literal, utc_instant, whole_number
 from matchcast.operators.upsert import latest_per_key, upsert
 from matchcast.schemas import SCHEDULE_ENDPOINT
 from matchcast.settings import (
@@ -155,14 +155,14 @@ def score_corrections(responses: DataFrame) -> DataFrame:
 def parse_game_times(responses: DataFrame) -> DataFrame:
     """Typed start time and official date per distinct (game, start text, date text)."""
     games = landed.game_objects(responses).select(
-        F.col("game.gamePk").alias("gamepk"),
+        whole_number("game.gamePk").alias("gamepk"),
         F.col("game.gameDate").alias("__dt_text"),
         F.col("game.officialDate").alias("__date_text"),
     ).dropDuplicates()
-    gamedt = F.to_timestamp("__dt_text", "yyyy-MM-dd'T'HH:mm:ssXXX")
+    gamedt = utc_instant("__dt_text")
     gamedate = F.to_date("__date_text", "yyyy-MM-dd")
     # The UTC calendar day of the start, independent of the session zone.
-    utc_day = F.to_date(F.substring("__dt_text", 1, 10), "yyyy-MM-dd")
+    utc_day = F.date_add(F.lit("1970-01-01").cast("date"), day_bucket(gamedt).cast("int"))
     return games.select(
         "gamepk",
         gamedt.alias("gamedt"),
@@ -180,17 +180,15 @@ def probable_pitcher_lines(responses: DataFrame) -> DataFrame:
             for s in ("home", "away")
         ]
     )
-    rows = games.select("response_id", F.col("game.gamePk").alias("gamepk"), F.inline(sides))
+    rows = games.select("response_id", whole_number("game.gamePk").alias("gamepk"), F.inline(sides))
     rows = rows.where(F.col("p").isNotNull())
 
     def line(pos: int, field: str):
-        from matchcast.functions.columns import lenient_number
-
         return lenient_number(F.get(F.col("p.stats"), pos)["stats"][field])
 
     return rows.select(
         "response_id", "gamepk", "side",
-        F.col("p.id").alias("pitcher_id"),
+        whole_number("p.id").alias("pitcher_id"),
         F.col("p.fullName").alias("fullname"),
         line(landed.GAME_LINE, "era").alias("game_era"),
         line(landed.GAME_LINE, "inningsPitched").alias("game_innings"),

@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchcast.functions.columns import lenient_number, utc_instant
+from matchcast.functions.columns import lenient_number, utc_instant, whole_number
 from matchcast.schemas import SIDES
 
-CORRUPT = "_corrupt_record"
-
 _LINE = T.StructType(
     [
         T.StructField("era", T.StringType()),
@@ -32,15 +30,15 @@ _LINE = T.StructType(
 
 _SIDE = T.StructType(
     [
-        T.StructField("team", T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])),
-        T.StructField("score", T.IntegerType()),
-        T.StructField("isWinner", T.BooleanType()),
+        T.StructField("team", T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])),
+        T.StructField("score", T.StringType()),
+        T.StructField("isWinner", T.StringType()),
         T.StructField(
             "leagueRecord",
             T.StructType(
                 [
-                    T.StructField("wins", T.IntegerType()),
-                    T.StructField("losses", T.IntegerType()),
+                    T.StructField("wins", T.StringType()),
+                    T.StructField("losses", T.StringType()),
                     T.StructField("pct", T.StringType()),
                 ]
             ),
@@ -49,7 +47,7 @@ _SIDE = T.StructType(
             "probablePitcher",
             T.StructType(
                 [
-                    T.StructField("id", T.LongType()),
+                    T.StructField("id", T.StringType()),
                     T.StructField("fullName", T.StringType()),
                     T.StructField("stats", T.ArrayType(T.StructType([T.StructField("stats", _LINE)]))),
                 ]
@@ -58,10 +56,11 @@ _SIDE = T.StructType(
     ]
 )
 
-# One game object of the schedule feed (only the fields used downstream).
+# One game object of the schedule feed (only the fields used downstream).  Values are read as text and
+# converted later, so an oddly typed one never costs the rest of the response.
 GAME_SCHEMA = T.StructType(
     [
-        T.StructField("gamePk", T.LongType()),
+        T.StructField("gamePk", T.StringType()),
         T.StructField("calendarEventID", T.StringType()),
         T.StructField("gameType", T.StringType()),
         T.StructField("gameDate", T.StringType()),
@@ -76,7 +75,6 @@ GAME_SCHEMA = T.StructType(
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("dates", T.ArrayType(T.StructType([T.StructField("games", T.ArrayType(GAME_SCHEMA))]))),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -92,9 +90,6 @@ REASON_NULL_BODY = "null_body"
 REASON_MALFORMED = "malformed_json"
 REASON_NO_DATES = "no_dates"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
 def spread(responses: DataFrame) -> DataFrame:
     """Spread a few large landed files over all cores before the JSON parse.
 
@@ -112,8 +107,8 @@ def _reason(env) -> Column:
     return (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(REASON_HTTP))
         .when(F.col("body").isNull(), F.lit(REASON_NULL_BODY))
-        .when(env.isNull() | env[CORRUPT].isNotNull(), F.lit(REASON_MALFORMED))
-        .when(env["dates"].isNull(), F.lit(REASON_NO_DATES))
+        .when(~env["is_json"], F.lit(REASON_MALFORMED))
+        .when(~env["has_dates"], F.lit(REASON_NO_DATES))
     )
 
 
@@ -125,7 +120,13 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     the parse into pushed-down filters.
     """
     marked = F.regexp_replace(F.col("body"), _NULL_RESUME, _NULL_RESUME_MARKER)
-    env = F.from_json(marked, ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    # In brackets, a complete JSON value is a list of one; truncated, empty and trailing text are not.
+    value = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    env = F.struct(
+        F.coalesce(F.size(F.try_variant_get(value, "$", "array<variant>")) == 1, F.lit(False)).alias("is_json"),
+        F.try_variant_get(value, "$[0].dates", "array<variant>").isNotNull().alias("has_dates"),
+        F.from_json(marked, ENVELOPE_SCHEMA)["dates"].alias("dates"),
+    )
     return responses.withColumn("__env", F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), env))
 
 
@@ -180,13 +181,13 @@ def flat_game_columns(final_only_results: bool = True) -> list[Column]:
     status = g["status"]["statusCode"]
     is_final = status == F.lit("F")
     cols = [
-        g["gamePk"].alias("gamepk"),
+        whole_number(g["gamePk"]).alias("gamepk"),
         g["calendarEventID"].alias("calendar_event_id"),
         F.to_date(g["officialDate"], "yyyy-MM-dd").alias("gamedate"),
         utc_instant(g["gameDate"]).alias("gamedt"),
         g["gameType"].alias("gametype"),
         status.alias("game_status"),
-        F.when(is_final, g["teams"]["home"]["isWinner"]).alias("home_win"),
+        F.when(is_final, g["teams"]["home"]["isWinner"].try_cast("boolean")).alias("home_win"),
         F.col("fetched_at").alias("last_updated_datetime"),
     ]
     for s in SIDES:
@@ -194,12 +195,12 @@ def flat_game_columns(final_only_results: bool = True) -> list[Column]:
         pitcher = side["probablePitcher"]
         stats = pitcher["stats"]
         cols += [
-            side["team"]["id"].alias(f"{s}_id"),
-            F.when(is_final, side["score"]).alias(f"{s}_score"),
-            side["leagueRecord"]["wins"].alias(f"{s}_wins"),
-            side["leagueRecord"]["losses"].alias(f"{s}_losses"),
+            whole_number(side["team"]["id"]).alias(f"{s}_id"),
+            F.when(is_final, whole_number(side["score"]).try_cast("int")).alias(f"{s}_score"),
+            whole_number(side["leagueRecord"]["wins"]).try_cast("int").alias(f"{s}_wins"),
+            whole_number(side["leagueRecord"]["losses"]).try_cast("int").alias(f"{s}_losses"),
             side["leagueRecord"]["pct"].alias(f"{s}_pct"),
-            pitcher["id"].alias(f"{s}_pitcher_id"),
+            whole_number(pitcher["id"]).alias(f"{s}_pitcher_id"),
             pitcher["fullName"].alias(f"{s}_pitcher_fullname"),
             _line_value(stats, SEASON_LINE, "era").alias(f"{s}_pitcher_era_postgame"),
             _line_value(stats, SEASON_LINE, "inningsPitched").alias(f"{s}_pitcher_innings_pitched_postgame"),
