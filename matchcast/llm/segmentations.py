@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +45,23 @@ def best_segmentations(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[
         total = best[end - length] + score
         if total > best[end]:
             best[end] = total
+    # Of equal paths, the one that has come furthest goes on: its last piece starts first, as the tokenizer wants.
     found, order = [], 0
-    agenda = [(-best[-1], 0, len(word), 0.0, ())]
+    agenda: list[tuple] = [(-best[-1], len(word), 0, 0.0, None)]
     while agenda and len(found) < n:
-        _, _, end, behind, ids = heapq.heappop(agenda)
+        _, end, _, behind, path = heapq.heappop(agenda)
         if not end:
-            found.append((behind, ids))
+            ids = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            found.append((behind, tuple(ids)))
             continue
         for start, score, piece in ending[end]:
             if best[start] > lowest:
                 order += 1
                 total = behind + score
-                heapq.heappush(agenda, (-best[start] - total, order, start, total, piece + ids))
+                heapq.heappush(agenda, (-best[start] - total, start, order, total, (piece, path)))
     return found
 
 
@@ -134,7 +140,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     kept = [column for column in encoded.columns if column not in ("ids", "text")]
 
     @F.pandas_udf("string")
-    def text(batches):
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         processor = Vocabulary(model).processor
         for ids in batches:
             yield ids.map(lambda row: processor.decode(row.tolist()))
