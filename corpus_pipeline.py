@@ -28,7 +28,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its word n-grams."""
-    return ngram_join.one_per_group(docs, ngram_join.near_duplicate_groups(docs))
+    return ngram_join.one_per_group(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

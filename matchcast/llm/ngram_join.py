@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.shared import saved, whole_text
@@ -369,13 +369,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 75, fragme
     return joined.select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))
 
 
-def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of every group, with all its columns.
+def one_per_group(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """Keep one document of every group of near duplicates, with all its columns.
 
-    Of rows that repeat an id, one stays.
+    Rows are told apart by id and text, so rows without an id or with an id
+    that other texts have too are not lost.  Of rows that repeat both, one
+    stays.  Documents without words stay.
     """
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("document")).join(kept, "doc_id", "left_semi")
-    # The join has left the rows sorted by id, so this window moves none.
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return rows.withColumn("copy", first).where("copy = 1").select("document.*")
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), n, percent)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    # Repeated rows are combined before the shuffle, and the join needs no other one.
+    rows = docs.select(row.alias("row"), F.struct("*").alias("document")).dropDuplicates(["row"])
+    return rows.join(kept, "row", "left_semi").select("document.*")

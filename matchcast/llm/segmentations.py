@@ -1,17 +1,20 @@
 """Encode texts into their n best SentencePiece segmentations, and decode them.
 
 A forward Viterbi pass over the lattice of pieces gives the best score up to
-every position.  A-star search then runs backwards from the end of a word and
-uses those scores as an exact heuristic, so segmentations come out best
-first.  Words are independent, so the best segmentations of a text combine
-those of the few words where a change costs least.
+every position, the best segmentation of a word, and what its second best
+loses.  Words are independent, so the best segmentations of a text differ only
+in the few words where a change costs least.  For those, A-star search runs
+backwards from the end of the word and uses the forward scores as an exact
+heuristic, so segmentations come out best first.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,68 +23,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.shared import whole_text
-from matchcast.llm.unigram import SEPARATOR, Vocabulary, words_of
+from matchcast.llm.unigram import Vocabulary, words_of
 
 ENCODED_SCHEMA = "doc_id long, rank int, score double, ids array<int>"
+LOWEST = float("-inf")
+LONGEST_REMEMBERED = 64
 
 
-def best_segmentations(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
-    """Up to ``n`` segmentations of a word as (score, ids), best first."""
-    lowest = float("-inf")
-    best = [0.0] + [lowest] * len(word)
-    ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
-    unknown = {} if vocabulary.characters.issuperset(word) else {
-        end: character for end, character in enumerate(word, 1) if character not in vocabulary.characters
-    }
-    matches = chain(
-        ((last + 1, length, score, (piece,)) for last, (length, score, piece) in vocabulary.finder.iter(word)),
-        (
-            (end, 1, vocabulary.unknown_score, tuple(vocabulary.bytes[b] for b in character.encode("utf-8", "replace")))
-            for end, character in unknown.items()
-        ),
+def lattice(word: str, vocabulary: Vocabulary) -> Iterator[tuple[int, tuple[int, float, int]]]:
+    """Pieces in a word by last position, longer ones first, as (last position, (length, score, piece)).
+
+    A character that is no piece becomes one with its negative code point.
+    """
+    pieces = vocabulary.finder.iter(word)
+    if vocabulary.characters.issuperset(word):
+        return pieces
+    unknown = (
+        (last, (1, vocabulary.unknown_score, -ord(character)))
+        for last, character in enumerate(word)
+        if character not in vocabulary.characters
     )
-    for end, length, score, ids in sorted(matches, key=lambda match: match[0]) if unknown else matches:
-        ending[end].append((end - length, score, ids))
-        total = best[end - length] + score
-        if total > best[end]:
-            best[end] = total
+    return heapq.merge(pieces, unknown, key=itemgetter(0))
+
+
+def packed_ids(pieces: list[int], vocabulary: Vocabulary) -> bytes:
+    """Token ids of pieces as 32-bit numbers; unknown characters become their UTF-8 bytes."""
+    if min(pieces) >= 0:
+        return array("i", pieces).tobytes()
+    ids = array("i")
+    for piece in pieces:
+        ids.extend([piece] if piece >= 0 else [vocabulary.bytes[b] for b in chr(-piece).encode("utf-8", "replace")])
+    return ids.tobytes()
+
+
+def best_segmentation(word: str, vocabulary: Vocabulary) -> tuple[bytes, float, float]:
+    """Ids and score of the best segmentation of a word, and what the second best loses.
+
+    The second best leaves the best path at one position for another piece
+    that ends there, so the smallest such loss on the path is its loss.
+    """
+    # By last position; position -1, the last entry, stands for the start of the word.
+    best = [LOWEST] * len(word) + [0.0]
+    second, chosen = [LOWEST] * len(word), [(0, 0.0, 0)] * len(word)
+    for last, match in lattice(word, vocabulary):
+        length, score, _ = match
+        total = best[last - length] + score
+        if total > best[last]:
+            second[last], best[last], chosen[last] = best[last], total, match
+        elif total > second[last]:
+            second[last] = total
+    pieces, loss, last = [], -LOWEST, len(word) - 1
+    while last >= 0:
+        loss = min(loss, best[last] - second[last])
+        length, _, piece = chosen[last]
+        pieces.append(piece)
+        last -= length
+    pieces.reverse()
+    return packed_ids(pieces, vocabulary), best[len(word) - 1], loss
+
+
+def best_segmentations(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, bytes]]:
+    """Up to ``n`` segmentations of a word as (score, ids), best first."""
+    best = [0.0] + [LOWEST] * len(word)
+    ending: list[list[tuple[int, float, int]]] = [[] for _ in range(len(word) + 1)]
+    for last, (length, score, piece) in lattice(word, vocabulary):
+        end = last + 1
+        ending[end].append((end - length, score, piece))
+        best[end] = max(best[end], best[end - length] + score)
     # Of equal paths, the one that has come furthest goes on: its last piece starts first, as the tokenizer wants.
     found, order = [], 0
     agenda: list[tuple] = [(-best[-1], len(word), 0, 0.0, None)]
     while agenda and len(found) < n:
         _, end, _, behind, path = heapq.heappop(agenda)
         if not end:
-            ids = []
+            pieces = []
             while path:
-                ids += path[0]
-                path = path[1]
-            found.append((behind, tuple(ids)))
+                piece, path = path
+                pieces.append(piece)
+            found.append((behind, packed_ids(pieces, vocabulary)))
             continue
         for start, score, piece in ending[end]:
-            if best[start] > lowest:
+            if best[start] > LOWEST:
                 order += 1
                 total = behind + score
                 heapq.heappush(agenda, (-best[start] - total, start, order, total, (piece, path)))
     return found
 
 
-def combined(words: list[list[tuple[float, tuple[int, ...]]]], n: int) -> list[tuple[float, dict[int, int]]]:
-    """The ``n`` best choices of one segmentation per word.
+def cheapest(losses: tuple[float, ...], n: int) -> list[int]:
+    """Positions of the ``n`` smallest finite losses, smallest first, ties by position."""
+    values = np.array(losses)
+    if len(values) > n > 0:
+        near = np.flatnonzero(values <= np.partition(values, n - 1)[n - 1])
+    else:
+        near = np.arange(len(values))
+    near = near[np.isfinite(values[near])]
+    return near[np.argsort(values[near], kind="stable")][:n].tolist()
 
-    Returns what each choice loses against the best one, and which words take
-    which of their later segmentations.  Only the ``n - 1`` words with the
-    cheapest second segmentation can matter.
+
+def combined(words: dict[int, list[tuple[float, bytes]]], n: int) -> list[tuple[float, dict[int, bytes]]]:
+    """The ``n`` best choices of one segmentation for each of some words.
+
+    Returns what each choice loses against the best one, and the words that
+    take a later segmentation with its ids.
     """
-    losses = ((word[0][0] - word[1][0], i) for i, word in enumerate(words) if len(word) > 1)
-    choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-    for _, i in heapq.nsmallest(n - 1, losses):
-        best = words[i][0][0]
+    choices: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+    for i, found in words.items():
+        best = found[0][0]
         more = [
-            (loss + best - score, {**taken, i: rank} if rank else taken)
+            (loss + best - score, {**taken, i: ids} if rank else taken)
             for loss, taken in choices
-            for rank, (score, _) in enumerate(words[i])
+            for rank, (score, ids) in enumerate(found)
         ]
-        choices = heapq.nsmallest(n, more, key=lambda choice: choice[0])
+        choices = heapq.nsmallest(n, more, key=itemgetter(0))
     return choices
 
 
@@ -94,27 +148,37 @@ def encode(docs: DataFrame, model: bytes, n: int = 3, remembered: int = 300_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = Vocabulary(model), {}
+        searched = lru_cache(remembered // 10)(lambda word: best_segmentations(word, vocabulary, n))
 
-        def new(word: str) -> list[tuple[float, tuple[int, ...]]]:
-            found = best_segmentations(word, vocabulary, n)
-            if len(word) <= 64:
+        def new(word: str) -> tuple[bytes, float, float]:
+            found = best_segmentation(word, vocabulary)
+            if len(word) <= LONGEST_REMEMBERED:
                 if len(known) >= remembered:
                     known.clear()
                 known[word] = found
             return found
 
+        def later(word: str, ids: bytes) -> list[tuple[float, bytes]]:
+            """Segmentations of a word; equally good ones do not take the place of the chosen ``ids``."""
+            found = searched(word) if len(word) <= LONGEST_REMEMBERED else best_segmentations(word, vocabulary, n)
+            return [(found[0][0], ids), *(other for other in found if other[1] != ids)][:n]
+
         get = known.get
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = [get(word) or new(word) for word in words_of(text.as_py())]
-                ids = [word[0][1] for word in words]
-                score = sum(word[0][0] for word in words)
-                for rank, (loss, taken) in enumerate(combined(words, n), 1):
-                    chosen = ids.copy() if taken else ids
-                    for i, later in taken.items():
-                        chosen[i] = words[i][later][1]
-                    rows.append((doc_id, rank, score - loss, np.fromiter(chain.from_iterable(chosen), np.int32)))
+                words = words_of(text.as_py())
+                ids, scores, losses = zip(*[get(word) or new(word) for word in words]) if words else ((), (), ())
+                # Only the n - 1 words with the cheapest second segmentation can matter.
+                changing = {i: later(words[i], ids[i]) for i in cheapest(losses, n - 1)}
+                score = sum(scores)
+                for rank, (loss, taken) in enumerate(combined(changing, n), 1):
+                    chosen = ids
+                    if taken:
+                        chosen = list(ids)
+                        for i, other in taken.items():
+                            chosen[i] = other
+                    rows.append((doc_id, rank, score - loss, np.frombuffer(b"".join(chosen), np.int32)))
                     held += len(rows[-1][3])
                 if held > 1 << 20:
                     yield as_batch(rows)

@@ -83,6 +83,8 @@ def test_word_segmentations_are_the_best_of_all():
             every.append(sum(scores[part] for part in parts))
     best = segmentations.best_segmentations(word, vocabulary, 5)
     assert [score for score, _ in best] == sorted(every, reverse=True)[:5]
+    ids, score, loss = segmentations.best_segmentation(word, vocabulary)
+    assert (score, ids) == best[0] and loss == pytest.approx(best[0][0] - best[1][0])
 
 
 def test_packing_keeps_every_token_and_fills_sequences(spark):
@@ -128,10 +130,17 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     found = by_id(ngram_join.near_duplicate_groups(table(spark, texts), block_sets=16))
     assert [found[i]["component_id"] for i in range(len(texts))] == group
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
-    kept = ngram_join.one_per_group(table(spark, texts), ngram_join.near_duplicate_groups(table(spark, texts)))
+    kept = ngram_join.one_per_group(table(spark, texts))
     assert kept.count() == len(set(group)) and kept.columns == ["doc_id", "text", "component"]
 
 
+def test_documents_without_an_id_of_their_own_are_not_lost(spark):
+    texts = [" ".join(WORDS[at : at + 40]) for at in (0, 40, 80, 120)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[3]), (1, texts[0]), (None, None)]
+    kept = ngram_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row["text"] or "" for row in kept) == sorted([*texts, ""])
+
+
 def test_neighbours_have_high_recall_and_exact_distances(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((600, 16))
