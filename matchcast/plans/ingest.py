@@ -120,35 +120,29 @@ def score_corrections(responses: DataFrame) -> DataFrame:
 
     Per game, its final versions are ordered by fetch time then landing; the
     result keeps games with more than one distinct (home score, away score,
-    winner) triple, NULL counting as a value.  Aggregated per game with
-    partial aggregation, so a game's many versions never meet in one task
-    before being reduced.
+    winner) triple, NULL counting as a value.  A game's many versions are
+    reduced to one row per triple, and those to one row per game, so the
+    responses are parsed once and no game is large in any task.
     """
     finals = landed.flatten(responses).where(F.col("game_status") == FINAL_STATUS)
-    triple = F.struct("home_score", "away_score", "home_win")
     order = F.struct("fetched_at", "response_id")
-    ends = finals.groupBy("gamepk").agg(
-        F.min_by(triple, order).alias("__first"),
-        F.max_by(triple, order).alias("__last"),
+    result = ["home_score", "away_score", "home_win"]
+    triples = finals.groupBy("gamepk", *result).agg(F.min(order).alias("from"), F.max(order).alias("until"))
+    games = triples.groupBy("gamepk").agg(
+        F.min_by(F.struct(*result), "from").alias("first"),
+        F.max_by(F.struct(*result), "until").alias("last"),
+        F.sort_array(F.collect_list("from")).alias("starts"),
     )
-    # Time of the first version whose triple differs from the earliest one;
-    # games without such a version are not corrections and drop out here.
-    differing = (
-        finals.join(ends.select("gamepk", "__first"), "gamepk")
-        .where(~triple.eqNullSafe(F.col("__first")))
-        .groupBy("gamepk")
-        .agg(F.min_by("fetched_at", order).alias("corrected_at"))
-    )
-    changed = ends
-    return changed.join(differing, "gamepk").select(
+    # The second result to appear is the first correction.
+    return games.where(F.size("starts") > 1).select(
         "gamepk",
-        F.col("__first.home_score").alias("first_home_score"),
-        F.col("__first.away_score").alias("first_away_score"),
-        F.col("__last.home_score").alias("last_home_score"),
-        F.col("__last.away_score").alias("last_away_score"),
-        F.col("__first.home_win").alias("first_home_win"),
-        F.col("__last.home_win").alias("last_home_win"),
-        "corrected_at",
+        F.col("first.home_score").alias("first_home_score"),
+        F.col("first.away_score").alias("first_away_score"),
+        F.col("last.home_score").alias("last_home_score"),
+        F.col("last.away_score").alias("last_away_score"),
+        F.col("first.home_win").alias("first_home_win"),
+        F.col("last.home_win").alias("last_home_win"),
+        F.col("starts")[1]["fetched_at"].alias("corrected_at"),
     )
 
 
@@ -200,38 +194,37 @@ def probable_pitcher_lines(responses: DataFrame) -> DataFrame:
 
 
 def response_ingest_report(responses: DataFrame) -> DataFrame:
-    """Per valid response: games held, and how many were dropped and why."""
-    games = landed.game_objects(responses).select(
-        "response_id",
-        F.col("game.status.statusCode").alias("status"),
-        F.col("game.gameType").alias("gametype"),
-        "has_resume_key",
-    )
-    postponed = F.coalesce(F.col("status").isin(*POSTPONED_STATUSES), F.lit(False))
-    resumed = ~postponed & F.col("has_resume_key")
-    other = ~postponed & ~resumed & ~F.col("gametype").eqNullSafe(REGULAR_SEASON)
-    kept = ~postponed & ~resumed & ~other
-
-    def n(cond):
-        return F.count(F.when(cond, F.lit(1))).cast("int")
-
-    per_response = games.groupBy("response_id").agg(
-        F.count(F.lit(1)).cast("int").alias("games"),
-        n(postponed).alias("postponed"),
-        n(resumed).alias("resumed"),
-        n(other).alias("other_type"),
-        n(kept).alias("kept"),
-        n(kept & (F.col("status") == FINAL_STATUS)).alias("final"),
-        n(kept & (F.col("status") == LIVE_STATUS)).alias("live"),
-        n(kept & ~F.col("status").isin(FINAL_STATUS, LIVE_STATUS)).alias("scheduled"),
-    )
-    # Valid responses without any game (empty dates) still get a row.
-    valid = landed.valid_response_ids(responses)
-    zero = F.lit(0)
-    return valid.join(per_response, "response_id", "left").select(
+    """Per valid response: games held, and how many were dropped and why.
+
+    Counted inside each parsed response, so nothing is shuffled.  A kept game
+    without a status counts as kept only.
+    """
+
+    def fate(game):
+        status = game["status"]["statusCode"]
+        return (
+            F.when(status.isin(*POSTPONED_STATUSES), "postponed")
+            .when(game["resumeDate"].isNotNull(), "resumed")
+            .when(~game["gameType"].eqNullSafe(REGULAR_SEASON), "other_type")
+            .when(status == FINAL_STATUS, "final")
+            .when(status == LIVE_STATUS, "live")
+            .when(status.isNotNull(), "scheduled")
+            .otherwise("kept")
+        )
+
+    def n(*fates):
+        return F.size(F.filter("fates", lambda f: f.isin(*fates))).cast("int")
+
+    return landed.games_by_response(responses).select("response_id", F.transform("games", fate).alias("fates")).select(
         "response_id",
-        *[F.coalesce(F.col(c), zero).cast("int").alias(c)
-          for c in ("games", "postponed", "resumed", "other_type", "kept", "final", "live", "scheduled")],
+        F.size("fates").cast("int").alias("games"),
+        n("postponed").alias("postponed"),
+        n("resumed").alias("resumed"),
+        n("other_type").alias("other_type"),
+        n("final", "live", "scheduled", "kept").alias("kept"),
+        n("final").alias("final"),
+        n("live").alias("live"),
+        n("scheduled").alias("scheduled"),
     )
 
 

@@ -151,8 +151,13 @@ def quarantined(responses: DataFrame) -> DataFrame:
     )
 
 
-def valid_response_ids(responses: DataFrame) -> DataFrame:
-    return classified(responses).where(F.col("reason").isNull()).select("response_id")
+def games_by_response(responses: DataFrame) -> DataFrame:
+    """``response_id`` and ``games``, the parsed game objects, of every valid response."""
+    env = F.col("__env")
+    facts = F.struct(_reason(env).alias("reason"), env["dates"].alias("dates"))
+    parsed = with_envelope(spread(responses)).select("response_id", F.inline(F.array(facts)))
+    lists = F.filter(F.transform("dates", lambda date: date["games"]), lambda games: games.isNotNull())
+    return parsed.where("reason is null").select("response_id", F.flatten(lists).alias("games"))
 
 
 def game_objects(responses: DataFrame) -> DataFrame:
