@@ -1,15 +1,18 @@
 """Classify toxic text by how well two zstandard dictionaries compress it.
 
-One dictionary is trained on ordinary text, one on toxic text.  A window of
-text that gets shorter with the toxic material at hand reads like toxic text.
-How much shorter it must get, and how many such windows make a document
-toxic, is calibrated on the labelled documents.
+One dictionary is trained on ordinary text, one holds the words and word
+beginnings that tell toxic text.  A window of text that gets shorter with the
+toxic material at hand reads like toxic text.  How much shorter it must get,
+and which share of such windows makes a document toxic, is calibrated on the
+labelled documents.  Every language with enough of them has its own model, as
+its toxic words are rare among those of all languages.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,21 +22,25 @@ from pyspark.sql import functions as F
 
 from matchcast.llm.shared import whole_text
 
-WINDOW_WORDS = 16
+WINDOW_WORDS = 8
 DICTIONARY_BYTES = 8192
+# Shorter beginnings match nothing in a compressor, longer ones name no other words.
+BEGINNING_BYTES = range(4, 33)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Contents of both dictionaries and the calibrated thresholds.
 
-    ``chances[k]`` is the probability that a document with ``k`` windows of at
-    least ``gain`` saved bytes is toxic; the last entry holds for more windows.
+    ``chances[i]`` is the probability that a document is toxic whose share of
+    windows with at least ``gain`` saved bytes is ``shares[i]`` or more, but
+    less than ``shares[i + 1]``.
     """
 
     ordinary: bytes
     toxic: bytes
     gain: int
+    shares: tuple[float, ...]
     chances: tuple[float, ...]
 
 
@@ -41,8 +48,10 @@ def compressor(content: bytes):
     """Compressor for short windows that knows ``content``; matches of four bytes count."""
     import zstandard
 
+    # The search tables must reach back over the whole content, or its first part is never found.
+    reach = max(14, len(content).bit_length())
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, chain_log=12, hash_log=12, search_log=3, min_match=4, target_length=16,
+        window_log=max(17, reach + 1), chain_log=reach, hash_log=reach, search_log=6, min_match=4, target_length=16,
         strategy=zstandard.STRATEGY_LAZY2, write_checksum=0, write_content_size=0, write_dict_id=0,
     )
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -50,16 +59,19 @@ def compressor(content: bytes):
     return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
 
-def saved_bytes(texts: Iterator[str], ordinary: bytes, toxic: bytes) -> Iterator[list[int]]:
-    """For each text, the bytes that the toxic dictionary saves in each of its windows.
+def saved_bytes(ordinary: bytes, toxic: bytes) -> Callable[[str | None], list[int]]:
+    """Function that gives the bytes that the toxic dictionary saves in each window of a text.
 
     It is put before the ordinary one, so that only toxic material makes a difference.
     """
     plain, both = compressor(ordinary).compress, compressor(toxic + ordinary).compress
-    for text in texts:
+
+    def saved(text: str | None) -> list[int]:
         words = (text or "").lower().encode("utf-8", "replace").split()
         windows = (b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS))
-        yield [len(plain(window)) - len(both(window)) for window in windows] if toxic else [0]
+        return [len(plain(window)) - len(both(window)) for window in windows] if toxic else [0]
+
+    return saved
 
 
 def trained_content(texts: list[set[bytes]]) -> bytes:
@@ -74,19 +86,48 @@ def trained_content(texts: list[set[bytes]]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def toxic_only(content: bytes, toxic: list[set[bytes]], ordinary: list[set[bytes]], least_share: float = 0.05) -> bytes:
-    """Keep the words of a dictionary that clearly more toxic than ordinary texts hold."""
-    in_toxic, in_ordinary = (Counter(word for text in texts for word in text) for texts in (toxic, ordinary))
-    kept = []
-    for word in dict.fromkeys(content.split()):
-        a = (in_toxic[word] + 0.5) / (len(toxic) + 1)
-        b = (in_ordinary[word] + 0.5) / (len(ordinary) + 1)
+def beginnings(words: set[bytes]) -> set[bytes]:
+    """All beginnings of the words, up to whole words of usual length."""
+    return {word[:n] for word in words for n in BEGINNING_BYTES if n <= len(word)}
+
+
+def telling_content(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> bytes:
+    """Words and word beginnings that significantly more toxic than ordinary texts hold.
+
+    A beginning stands for all words that share it, so inflected and compound
+    words count together.  One that a longer telling one contains is left to it.
+    """
+
+    def tells(in_toxic: int, in_ordinary: int) -> bool:
+        a, b = (in_toxic + 0.5) / (len(toxic) + 1), (in_ordinary + 0.5) / (len(ordinary) + 1)
         error = (a * (1 - a) / (len(toxic) + 1) + b * (1 - b) / (len(ordinary) + 1)) ** 0.5
-        if a >= least_share and a - b > 3 * error:
-            kept.append(word)
+        return a - b > 3 * error
+
+    in_toxic = Counter(part for text in toxic for part in beginnings(text))
+    in_toxic = {part: count for part, count in in_toxic.items() if tells(count, 0)}
+    in_ordinary = Counter(part for text in ordinary for part in beginnings(text) if part in in_toxic)
+    telling = sorted(part for part, count in in_toxic.items() if tells(count, in_ordinary[part]))
+    # In sorted order, a part that begins others stands right before one of them.
+    kept = [part for part, after in zip(telling, [*telling[1:], b""]) if not after.startswith(part)]
     return b" " + b" ".join(kept) + b" " if kept else b""
 
 
+def share_of_hits(gains: list[int], least: int) -> float:
+    return sum(gain >= least for gain in gains) / max(1, len(gains))
+
+
+def rising_chances(shares: np.ndarray, is_toxic: np.ndarray) -> tuple[list[float], list[float]]:
+    """Shares from which on a chance holds, and these chances, which rise with the share."""
+    steps: list[list[float]] = []  # lowest share, toxic examples, all examples
+    for share in np.unique(shares):
+        same = shares == share
+        steps.append([float(share), float(is_toxic[same].sum()), float(same.sum())])
+        while len(steps) > 1 and steps[-2][1] * steps[-1][2] >= steps[-1][1] * steps[-2][2]:
+            _, toxic, count = steps.pop()
+            steps[-1][1:] = steps[-1][1] + toxic, steps[-1][2] + count
+    return [step[0] for step in steps], [toxic / count for _, toxic, count in steps]
+
+
 def fit(examples: pd.DataFrame) -> ToxicityModel:
     """Train and calibrate on rows of ``text`` and ``toxic``; equal texts count once.
 
@@ -100,47 +141,66 @@ def fit(examples: pd.DataFrame) -> ToxicityModel:
     toxic = [words[i] for i in order if is_toxic[i]]
     ordinary = [words[i] for i in order if not is_toxic[i]]
     if not toxic or not ordinary:
-        return ToxicityModel(b" ", b"", 1, ((len(toxic) + 1) / (len(words) + 2) if toxic else 0.0,))
+        return ToxicityModel(b" ", b"", 1, (0.0,), ((len(toxic) + 1) / (len(words) + 2) if toxic else 0.0,))
     common = trained_content(ordinary)
-    telling = toxic_only(trained_content(toxic), toxic, ordinary)
-    gains = list(saved_bytes(examples["text"], common, telling))
+    telling = telling_content(toxic, ordinary)
+    gains = list(map(saved_bytes(common, telling), examples["text"]))
     best = None
     for least in range(1, 9):
-        hits = np.array([min(3, sum(g >= least for g in gain)) for gain in gains])
-        right = sum(max((is_toxic & (hits == k)).sum(), (~is_toxic & (hits == k)).sum()) for k in range(4))
-        if best is None or right > best[0]:
-            best = right, least, hits
-    _, least, hits = best
-    chances = [(is_toxic[hits == k].sum() + 0.5) / ((hits == k).sum() + 1) if (hits == k).any() else 0 for k in range(4)]
-    return ToxicityModel(common, telling, least, tuple(np.maximum.accumulate(chances).tolist()))
+        shares, chances = rising_chances(np.array([share_of_hits(gain, least) for gain in gains]), is_toxic)
+        chance = np.array(chances)[[bisect_right(shares, share_of_hits(gain, least)) - 1 for gain in gains]]
+        error = float(((chance - is_toxic) ** 2).mean())
+        if best is None or error < best[0]:
+            best = error, least, shares, chances
+    _, least, shares, chances = best
+    return ToxicityModel(common, telling, least, (0.0, *shares[1:]), tuple(chances))
+
+
+def fit_by_language(examples: pd.DataFrame, least_examples: int = 20) -> dict[str | None, ToxicityModel]:
+    """A model for each ``language`` with enough toxic and ordinary examples, and under None one for all others."""
+    models: dict[str | None, ToxicityModel] = {None: fit(examples)}
+    for language, own in examples.groupby("language"):
+        if min((own["toxic"] == 1).sum(), (own["toxic"] == 0).sum()) >= least_examples:
+            models[language] = fit(own)
+    return models
+
+
+def language_of(docs: DataFrame) -> Column:
+    """The documents' ``lang`` column, or NULL if they have none."""
+    return F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int = 6000,
-                         longest_example: int = 200_000) -> ToxicityModel:
+                         longest_example: int = 200_000) -> dict[str | None, ToxicityModel]:
     """Fit on at most ``most_examples`` labelled documents, drawn by a hash of their id.
 
     Examples longer than ``longest_example`` characters are left out.
     """
     drawn = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("__id"), "toxic")
     drawn = drawn.orderBy(F.xxhash64("__id"), "__id").limit(most_examples)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= longest_example)
-    examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("__id")).select("text", "toxic")
-    return fit(examples.toPandas())
+    texts = docs.select("doc_id", "text", language_of(docs).alias("language")).where(F.length("text") <= longest_example)
+    examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("__id")).select("text", "toxic", "language")
+    return fit_by_language(examples.toPandas())
+
+
+def scorer(model: ToxicityModel) -> Callable[[str | None], float]:
+    saved = saved_bytes(model.ordinary, model.toxic)
+    return lambda text: model.chances[bisect_right(model.shares, share_of_hits(saved(text), model.gain)) - 1]
 
 
-def toxicity(text: Column, model: ToxicityModel) -> Column:
+def toxicity(text: Column, models: dict[str | None, ToxicityModel], language: Column | None = None) -> Column:
     """Probability that a text is toxic; NULL and empty texts have no window and score lowest."""
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            gains = saved_bytes(texts, model.ordinary, model.toxic)
-            hits = (sum(g >= model.gain for g in gain) for gain in gains)
-            yield pd.Series([model.chances[min(h, len(model.chances) - 1)] for h in hits], dtype="float64")
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        scorers = {name: scorer(model) for name, model in models.items()}
+        for texts, languages in batches:
+            chances = [scorers.get(name, scorers[None])(value) for value, name in zip(texts, languages)]
+            yield pd.Series(chances, dtype="float64")
 
-    return score(text)
+    return score(text, F.lit(None).cast("string") if language is None else language)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, models: dict[str | None, ToxicityModel], threshold: float = 0.5) -> DataFrame:
     """Documents that score below ``threshold``, with all their columns."""
-    return docs.where(toxicity(whole_text(), model) < threshold)
+    return docs.where(toxicity(whole_text(), models, language_of(docs)) < threshold)

@@ -203,6 +203,22 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.fit(pd.DataFrame({"text": [], "toxic": []})).chances == (0.0,)
 
 
+def test_rare_toxic_word_stems_of_a_language_are_learned():
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(1200):  # made-up words; each toxic one of the small language has an ending of its own
+        language, toxic = ("small" if i % 10 == 0 else "large"), int(i % 4 == 0)
+        words = list(rng.choice(WORDS, 60))
+        if toxic:
+            words[5:60:12] = [f"snozzwump{end}" for end in rng.choice(WORDS, 5)] if language == "small" else ["grumblefink"] * 5
+        rows.append((" ".join(words), toxic, language))
+    examples = pd.DataFrame(rows, columns=["text", "toxic", "language"])
+    models = toxicity.fit_by_language(examples[:1000])
+    held_out = examples[1000:].query("language == 'small'")
+    score = toxicity.scorer(models["small"])
+    assert [int(score(text) >= 0.5) for text in held_out["text"]] == list(held_out["toxic"])
+
+
 def test_personal_data_is_found_and_redacted(spark):
     text = "💡 write a.b@c.example.org, +1 (017) 555-7713, 10.0.0.256 10.0.0.255 or 4539 1488 0343 6467."
     docs = table(spark, [text, None, "", "a@b", "9" * 5000])
