@@ -79,7 +79,7 @@ def trained_content(texts: list[set[bytes]]) -> bytes:
     import zstandard
 
     words = [word for text in texts for word in sorted(text)]
-    samples = [b" " + b" ".join(words[i : i + 8]) + b" " for i in range(0, len(words), 8)][:60_000]
+    samples = [b" " + b" ".join(words[i : i + 8]) + b" " for i in range(0, len(words), 8)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: it is the dictionary itself

@@ -219,6 +219,12 @@ def test_rare_toxic_word_stems_of_a_language_are_learned():
     assert [int(score(text) >= 0.5) for text in held_out["text"]] == list(held_out["toxic"])
 
 
+def test_dictionary_training_reads_every_example():
+    early = [{f"{zlib.crc32(bytes([i, j % 256, j // 256])):08x}".encode() for j in range(2000)} for i in range(250)]
+    late = [{b"latecomers", *(word.encode() for word in WORDS[:7])}] * 60_000
+    assert b"latecomers" in toxicity.trained_content(early + late)
+
+
 def test_personal_data_is_found_and_redacted(spark):
     text = "💡 write a.b@c.example.org, +1 (017) 555-7713, 10.0.0.256 10.0.0.255 or 4539 1488 0343 6467."
     docs = table(spark, [text, None, "", "a@b", "9" * 5000])
