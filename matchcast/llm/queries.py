@@ -102,6 +102,6 @@ def segmentations_of_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License of every document; the documents of one source are the files of one directory."""
-    docs = read_table(spark, tables_dir, "documents")
-    return license_scan.scan_licenses(docs.withColumn("path", F.concat_ws("/", "source", "doc_id")), ["doc_id"])
+    """License that every document states itself; without paths, none is inherited."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("path", F.lit(None).cast("string"))
+    return license_scan.scan_licenses(docs, ["doc_id"]).select("doc_id", "license", "similarity")

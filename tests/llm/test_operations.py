@@ -246,6 +246,13 @@ def test_licenses_come_from_headers_or_the_directory_above(spark):
     assert [found[i]["inherited_from"] for i in range(5)] == [None, "a", None, None, "a"]
 
 
+def test_short_files_with_a_notice_pass_no_license_on(spark):
+    rows = [(0, "a/notes.txt", "Released under the MIT License."), (1, "a/x.py", "code")]
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    found = by_id(license_scan.scan_licenses(files, ["doc_id"]))
+    assert [found[i]["license"] for i in range(2)] == ["MIT", None]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = table(spark, [])
     file, ranks = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.tiktoken")
