@@ -103,5 +103,5 @@ def segmentations_of_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License that every document states itself; without paths, none is inherited."""
-    docs = read_table(spark, tables_dir, "documents").withColumn("path", F.lit(None).cast("string"))
-    return license_scan.scan_licenses(docs, ["doc_id"]).select("doc_id", "license", "similarity")
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", license_scan.stated_license(whole_text()).alias("stated")).select("doc_id", "stated.*")

@@ -253,6 +253,23 @@ def test_short_files_with_a_notice_pass_no_license_on(spark):
     assert [found[i]["license"] for i in range(2)] == ["MIT", None]
 
 
+def test_full_texts_notices_and_identifiers_are_recognised(spark):
+    texts = dict(license_scan.full_texts())
+    expected = [(text.replace("<year>", "2020").replace("\n", "\n# "), name) for name, text in texts.items()]
+    expected += [
+        ("Released under the MIT License.\nCopyright (c) 2020 A. Writer", "MIT"),
+        ("// SPDX-License-Identifier: MPL-2.0\ncode", "MPL-2.0"),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0\ncode", "MIT OR Apache-2.0"),
+        ("# " + texts["MIT"].replace("\n", "\n# ") + "\n" + "\n".join(f"{word} = {word}1" for word in WORDS), "MIT"),
+        ("# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either "
+         "version 3 of the License, or\n# (at your option) any later version.", "GPL-3.0"),
+        ("She lost her driving licence on the way to the coast.", None), ("Copyright (c) 2020 A. Writer", None),
+    ]
+    docs = table(spark, [text for text, _ in expected])
+    found = by_id(docs.select("doc_id", license_scan.stated_license(F.col("text")).alias("stated")))
+    assert [found[i]["stated"]["license"] for i in range(len(expected))] == [name for _, name in expected]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = table(spark, [])
     file, ranks = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.tiktoken")
