@@ -1,10 +1,12 @@
 """Find and redact personal data with patterns and boosted trees.
 
 Generators propose spans: four strict kinds that are always redacted, and
-loose ones that catch anything of a similar shape.  Boosted trees learn from
-the strict kinds what personal data looks like and where it stands in a text,
-and decide about the loose ones.  Everything runs as column expressions; the
-trees become one as well, so a document never leaves its row.
+loose ones that catch anything of a similar shape.  A loose span is redacted if
+there is evidence for it: a word before it that announces personal data, the
+usual form of a phone number, or the same data elsewhere in strict form.
+Boosted trees learn from the announced numbers which forms personal data has,
+and decide about those without evidence.  Everything runs as column expressions;
+the trees become one as well, so a document never leaves its row.
 """
 
 from __future__ import annotations
@@ -33,9 +35,14 @@ LOOSE_PATTERNS = {
 }
 KINDS = list(BASE_PATTERNS | LOOSE_PATTERNS)
 OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
-CUES = r"(?i)(?:phone|tel|call|fax|mobile|mail|contact|card|account|passport|address|born|ssn|iban)\W*$"
+CUES = (
+    r"(?i)\b(?:(?:tele|cell)?phone|tel|call|fax|mobile|e?mail|contact|card|account|passport|address|born|ssn|iban)"
+    r"(?:\W+(?:number|no|nr|is|at|on))?\W*$"
+)
+PHONE_FORM = r"^[0-9]{3}[)\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$"
+DATE_FORM = r"^(?:(?:19|20)[0-9]{2}[.\x20-][0-9]{1,2}[.\x20-][0-9]{1,2}|[0-9]{1,2}[.\x20-][0-9]{1,2}[.\x20-](?:19|20)[0-9]{2})(?![0-9])"
 CONTEXT = 24
-FEATURES = ["digits", "length", "groups", "letters", "brackets", "glued", "cued"]
+FEATURES = ["digits", "length", "groups", "letters", "brackets", "glued"]
 
 
 def located(text: Column, pattern: str, kind: str) -> Column:
@@ -81,11 +88,17 @@ def is_valid(span: Column) -> Column:
     )
 
 
-def described(text: Column, span: Column, strict: Column) -> Column:
-    """A span with the format and context features that the trees see.
+def plain(value: Column) -> Column:
+    """A number's digits, or an e-mail address as it is when not spelled out."""
+    address = F.regexp_replace(F.regexp_replace(value, r"(?i)\x20?[(\[]at[)\]]\x20?", "@"), r"(?i)\x20?[(\[]dot[)\]]\x20?", ".")
+    return F.when(value.rlike("[A-Za-z]"), F.lower(address)).otherwise(F.regexp_replace(value, "[^0-9]", ""))
 
-    What the strict kinds are checked for (checksums, ranges, the plus sign)
-    is left out, so that the trees recognise data that lacks it.
+
+def described(text: Column, span: Column, strict: Column, known: Column) -> Column:
+    """A span with its evidence and the format features that the trees see.
+
+    ``known`` lists the strict data of the text.  The features leave out the
+    cue word before a span, so that the trees recognise data that lacks it.
     """
     start, end, value = span["start"], span["end"], span["value"]
     before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
@@ -97,10 +110,16 @@ def described(text: Column, span: Column, strict: Column) -> Column:
         "letters": F.length(F.regexp_replace(value, "[^A-Za-z]", "")),
         "brackets": value.rlike(r"[()\[\]]"),
         "glued": around.rlike(r"[\p{L}0-9]"),
-        "cued": before.rlike(CUES),
     }
+    cued = before.rlike(CUES) & ~features["glued"] & (~value.rlike(DATE_FORM) | before.rlike(r"(?i)\bborn\b"))
+    number = (
+        features["digits"].between(7, 19) & ~features["glued"]
+        & (cued | value.rlike(PHONE_FORM) | F.exists(known, lambda other: F.endswith(plain(other["value"]), plain(value))))
+    )
+    evident = F.when(span["kind"] == "spelled_email", plain(value).rlike(r"\.[a-z]{2,}$")).otherwise(number)
     return F.struct(
         span["kind"].alias("kind"), start.alias("start"), end.alias("end"), strict.alias("strict"),
+        cued.alias("cued"), (strict | evident).alias("evident"),
         *[features[name].cast("double").alias(name) for name in FEATURES],
     )
 
@@ -123,8 +142,8 @@ def propose(docs: DataFrame, columns: list[str]) -> DataFrame:
         ),
     )
     proposed = F.concat(
-        F.transform("__strict", lambda span: described(text, span, F.lit(True))),
-        F.transform("__loose", lambda span: described(text, span, F.lit(False))),
+        F.transform("__strict", lambda span: described(text, span, F.lit(True), F.col("__strict"))),
+        F.transform("__loose", lambda span: described(text, span, F.lit(False), F.col("__strict"))),
     )
     return found.select(*columns, proposed.alias("proposed"))
 
@@ -147,33 +166,43 @@ def fitted_score(examples: DataFrame, trees: int, depth: int) -> Callable[[Colum
 
 
 def calibrated(scores: list[tuple[float, float, int]], precision: float) -> float:
-    """Lowest threshold above which the share of strict spans is at least ``precision``.
+    """Lowest threshold above which the share of personal spans is at least ``precision``.
 
-    ``scores`` has a score, the strict spans with it and all spans with it.
+    ``scores`` has a score, the personal spans expected with it and all spans with it.
     """
-    threshold, strict, total = math.inf, 0.0, 0
+    threshold, personal, total = math.inf, 0.0, 0
     for score, positives, count in sorted(scores, reverse=True):
-        strict, total = strict + positives, total + count
-        if strict >= precision * total:
+        personal, total = personal + positives, total + count
+        if personal >= precision * total:
             threshold = score
     return threshold
 
 
 def learn(proposed: DataFrame, most_examples: int, trees: int, depth: int, precision: float) -> Callable[[Column], Column]:
-    """Learn from a bounded sample of all spans which ones to redact.
+    """Learn from bounded samples of the numbers which spans to redact.
 
-    Without enough examples of strict and loose spans, only strict ones are.
+    Only some personal numbers follow a cue word.  How many do is known from the
+    strict ones; loose numbers of a form that follows one as often are personal
+    as well, however many there are.  Without enough examples, the spans with
+    evidence are redacted.
     """
     spans = proposed.select(F.explode("proposed").alias("span")).select("span.*")
-    drawn = spans.orderBy(F.xxhash64("start", "end", *FEATURES), "start").limit(most_examples)
-    drawn = saved(drawn.select(F.col("strict").cast("double").alias("label"), *FEATURES), "personal-data-examples")
-    counts = dict(drawn.groupBy("label").count().collect())
-    if min(counts.get(0.0, 0), counts.get(1.0, 0)) < 20:
-        return lambda span: span["strict"]
-    score = fitted_score(drawn, trees, depth)
-    by_score = drawn.withColumn("score", F.round(score(F.struct(*FEATURES)), 6)).groupBy("score")
-    threshold = calibrated([tuple(row) for row in by_score.agg(F.sum("label"), F.count("*")).collect()], precision)
-    return lambda span: span["strict"] | (F.round(score(span), 6) >= threshold)
+    drawn = [
+        spans.where(chosen).orderBy(F.xxhash64("start", "end", *FEATURES), "start").limit(most_examples)
+        for chosen in (F.col("kind").isin("card", "phone"), F.col("kind") == "number")
+    ]
+    drawn = drawn[0].unionByName(drawn[1]).select("strict", F.col("cued").cast("double").alias("label"), *FEATURES)
+    drawn = saved(drawn, "personal-data-examples")
+    counts = {(strict, label): count for strict, label, count in drawn.groupBy("strict", "label").count().collect()}
+    if min(counts.get(group, 0) for group in ((True, 1.0), (False, 1.0), (False, 0.0))) < 20:
+        return lambda span: span["evident"]
+    usual = counts[True, 1.0] / (counts[True, 1.0] + counts.get((True, 0.0), 0))
+    loose = drawn.where("not strict")
+    score = fitted_score(loose, trees, depth)
+    by_score = loose.withColumn("score", F.round(score(F.struct(*FEATURES)), 6)).groupBy("score")
+    scores = [(value, cued / usual, count) for value, cued, count in by_score.agg(F.sum("label"), F.count("*")).collect()]
+    threshold = calibrated(scores, precision)
+    return lambda span: span["evident"] | ((span["kind"] == "number") & (F.round(score(span), 6) >= threshold))
 
 
 def find_personal_data(docs: DataFrame, columns: list[str], most_examples: int = 10_000, trees: int = 10,

@@ -246,6 +246,21 @@ def test_licenses_come_from_headers_or_the_directory_above(spark):
     assert [found[i]["inherited_from"] for i in range(5)] == [None, "a", None, None, "a"]
 
 
+def test_loose_personal_data_is_redacted_however_much_there_is(spark):
+    # All numbers and addresses are made up for this test.
+    texts = ["write to jo [at] mail [dot] example [dot] org", "born 1980-01-15", "call 2024-01-15", "hotel 0301234567"]
+    evident = table(spark, texts + [f"My phone number: 030 55501{i:02}" for i in range(60)])
+    clean = by_id(personal_data.redact(evident))
+    assert [clean[i]["text"] for i in range(4)] == ["write to [spelled_email]", "born [number]", *texts[2:]]
+    assert all(clean[i]["text"] == "My phone number: [number]" for i in range(4, 64))
+    texts = []
+    for i in range(100):
+        cue = "phone" if i % 2 else "and"
+        texts += [f"{cue} +1 (017) 555-{i:04}", f"{cue} 030 5550{i:03}", f"{cue} 031 5550{i:03}", f"and 99{i:014}"]
+    clean = by_id(personal_data.redact(table(spark, texts)))
+    assert [("[number]" in clean[i]["text"]) for i in range(400)] == [i % 4 in (1, 2) for i in range(400)]
+
+
 def test_short_files_with_a_notice_pass_no_license_on(spark):
     rows = [(0, "a/notes.txt", "Released under the MIT License."), (1, "a/x.py", "code")]
     files = spark.createDataFrame(rows, "doc_id long, path string, text string")
