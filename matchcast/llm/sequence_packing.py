@@ -157,7 +157,11 @@ def pack_sequences(pieces: DataFrame, max_tokens: int = 1024, shard_pieces: int
     """
     shards = max(1, -(-pieces.count() // shard_pieces))
     piece = F.struct("length", "doc_id", "piece", "start", "ids_crc32")
-    dealt = pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")).agg(
+    # Numbered copies spread over the shards, as do pieces that share an id or have none.
+    key = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    copies = pieces.groupBy(*key).agg(F.count("*").alias("copies"))
+    copies = copies.select(*key, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    dealt = copies.groupBy(F.pmod(F.xxhash64(*key, "copy"), F.lit(shards)).alias("shard")).agg(
         F.sort_array(F.collect_list(piece)).alias("pieces")
     )
     dealt = saved(dealt, "packing-shards")

@@ -106,6 +106,13 @@ def test_packing_keeps_every_token_and_fills_sequences(spark):
     assert packed.sequence_id.nunique() <= 1.02 * packed.length.sum() / 128 + 1
 
 
+def test_pieces_without_an_id_are_dealt_over_all_shards(spark):
+    rows = [(None, 0, 0, 10 + i % 50, i if i < 200 else 7) for i in range(400)]
+    packed = sequence_packing.pack_sequences(spark.createDataFrame(rows, sequence_packing.PIECE_SCHEMA), 100, shard_pieces=40).toPandas()
+    shards = (packed["sequence_id"] // (1 << 32)).value_counts()
+    assert len(packed) == 400 and len(shards) == 10 and shards.max() < 80
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = [list(rng.choice(WORDS, 60)) for _ in range(12)]
