@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.shared import whole_text
@@ -199,9 +199,8 @@ def as_batch(rows: list[tuple[int, int, float, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["doc_id", "rank", "score", "ids"])
 
 
-def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Replace ``ids`` by the ``text`` they stand for."""
-    kept = [column for column in encoded.columns if column not in ("ids", "text")]
+def decoded(ids: Column, model: bytes) -> Column:
+    """The text that token ids stand for."""
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -209,4 +208,10 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for ids in batches:
             yield ids.map(lambda row: processor.decode(row.tolist()))
 
-    return encoded.select(*kept, text("ids").alias("text"))
+    return text(ids)
+
+
+def decode(encoded: DataFrame, model: bytes) -> DataFrame:
+    """Replace ``ids`` by the ``text`` they stand for."""
+    kept = [column for column in encoded.columns if column not in ("ids", "text")]
+    return encoded.select(*kept, decoded(F.col("ids"), model).alias("text"))

@@ -17,7 +17,7 @@ from matchcast.llm import (
     license_scan, neighbours, ngram_join, personal_data, quality, secret_scan, segmentations, sequence_packing,
     token_counts, toxicity, unigram,
 )
-from matchcast.llm.queries import tokenizer_file
+from matchcast.llm.queries import segmentations_of_documents, tokenizer_file
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary files")
 
@@ -71,6 +71,12 @@ def test_odd_texts_round_trip(spark):
     assert {row["doc_id"]: row["text"] for row in decoded} == {i: text or "" for i, text in enumerate(ODD)}
 
 
+def test_segmentations_of_stored_documents_are_decoded(spark, scratch):
+    table(spark, ["Hello there", "the cat"]).write.parquet(f"{scratch}/documents.parquet")
+    rows = segmentations_of_documents(spark, scratch).collect()
+    assert len(rows) == 6 and all(row["text"] == ["Hello there", "the cat"][row["doc_id"]] for row in rows)
+
+
 def test_word_segmentations_are_the_best_of_all():
     vocabulary = unigram.Vocabulary(tokenizer_file("piece_bpe_32k.model"))
     scores = {p: vocabulary.finder.get(p)[1] for p in vocabulary.pieces if p in vocabulary.finder}
