@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from matchcast.llm import (
     license_scan,
+    line_dedup,
     neighbours,
     ngram_join,
     personal_data,
     quality,
+    ranked_search,
     secret_scan,
     segmentations,
     sequence_packing,
@@ -107,3 +109,14 @@ def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License that every document states itself; without paths, none is inherited."""
     docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", license_scan.stated_license(whole_text()).alias("stated")).select("doc_id", "stated.*")
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with every benchmark item, by the terms in them."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, those dropped because an earlier document holds them, and a checksum of what stays."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
