@@ -101,8 +101,7 @@ def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def segmentations_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best segmentations of every document as token ids, with the text decoded from each."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = segmentations.encode(read_table(spark, tables_dir, "documents"), model)
-    return encoded.withColumn("text", segmentations.decoded(F.col("ids"), model))
+    return segmentations.encode(read_table(spark, tables_dir, "documents"), model, with_text=True)
 
 
 def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
