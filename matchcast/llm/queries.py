@@ -55,7 +55,7 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~is_held_out())
     models = toxicity.train_toxicity_model(docs, labels)
-    score = toxicity.toxicity(whole_text(), models, toxicity.language_of(docs))
+    score = toxicity.toxicity(whole_text(), models)
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 

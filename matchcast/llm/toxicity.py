@@ -1,11 +1,12 @@
 """Classify toxic text by how well two zstandard dictionaries compress it.
 
-One dictionary is trained on ordinary text, one holds the words and word
-beginnings that tell toxic text.  A window of text that gets shorter with the
-toxic material at hand reads like toxic text.  How much shorter it must get,
-and which share of such windows makes a document toxic, is calibrated on the
-labelled documents.  Every language with enough of them has its own model, as
-its toxic words are rare among those of all languages.
+One dictionary is trained on ordinary text, the other on the words of toxic text
+that ordinary text lacks.  A window of text that gets shorter with the toxic
+dictionary at hand reads like toxic text.  How much shorter it must get, and which
+share of such windows makes a document toxic, is calibrated on the labelled
+documents.  Texts that share their frequent words, as those of one language do,
+have their own model if enough are labelled, because the toxic words of a language
+are rare among those of all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm.shared import whole_text
@@ -27,6 +28,9 @@ DICTIONARY_BYTES = 8192
 # Shorter beginnings match nothing in a compressor, longer ones name no other words.
 BEGINNING_BYTES = range(4, 33)
 
+# Bytes of a segment and of its parts when a dictionary is trained on a few short words.
+SHORT_WORDS = {"k": 32, "d": 6}
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -74,14 +78,14 @@ def saved_bytes(ordinary: bytes, toxic: bytes) -> Callable[[str | None], list[in
     return saved
 
 
-def trained_content(texts: list[set[bytes]]) -> bytes:
-    """Train a zstandard dictionary on the distinct words of each text."""
+def trained_content(texts: list[list[bytes]], **settings: int) -> bytes:
+    """Train a zstandard dictionary on the words of each text; without ``settings`` they are searched for."""
     import zstandard
 
-    words = [word for text in texts for word in sorted(text)]
+    words = [word for text in texts for word in text]
     samples = [b" " + b" ".join(words[i : i + 8]) + b" " for i in range(0, len(words), 8)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **settings).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: it is the dictionary itself
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
@@ -91,11 +95,11 @@ def beginnings(words: set[bytes]) -> set[bytes]:
     return {word[:n] for word in words for n in BEGINNING_BYTES if n <= len(word)}
 
 
-def telling_content(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> bytes:
-    """Words and word beginnings that significantly more toxic than ordinary texts hold.
+def telling_words(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[list[bytes]]:
+    """The words of each toxic text that significantly fewer ordinary texts hold.
 
-    A beginning stands for all words that share it, so inflected and compound
-    words count together.  One that a longer telling one contains is left to it.
+    Each is cut to its longest telling beginning, which stands for all words that
+    share it, so inflected and compound words count together.
     """
 
     def tells(in_toxic: int, in_ordinary: int) -> bool:
@@ -106,10 +110,8 @@ def telling_content(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> byte
     in_toxic = Counter(part for text in toxic for part in beginnings(text))
     in_toxic = {part: count for part, count in in_toxic.items() if tells(count, 0)}
     in_ordinary = Counter(part for text in ordinary for part in beginnings(text) if part in in_toxic)
-    telling = sorted(part for part, count in in_toxic.items() if tells(count, in_ordinary[part]))
-    # In sorted order, a part that begins others stands right before one of them.
-    kept = [part for part, after in zip(telling, [*telling[1:], b""]) if not after.startswith(part)]
-    return b" " + b" ".join(kept) + b" " if kept else b""
+    telling = {part for part, count in in_toxic.items() if tells(count, in_ordinary[part])}
+    return [sorted({max(known, key=len) for word in text if (known := beginnings({word}) & telling)}) for text in toxic]
 
 
 def share_of_hits(gains: list[int], least: int) -> float:
@@ -142,8 +144,8 @@ def fit(examples: pd.DataFrame) -> ToxicityModel:
     ordinary = [words[i] for i in order if not is_toxic[i]]
     if not toxic or not ordinary:
         return ToxicityModel(b" ", b"", 1, (0.0,), ((len(toxic) + 1) / (len(words) + 2) if toxic else 0.0,))
-    common = trained_content(ordinary)
-    telling = telling_content(toxic, ordinary)
+    common = trained_content([sorted(text) for text in ordinary])
+    telling = trained_content(telling_words(toxic, ordinary), **SHORT_WORDS)
     gains = list(map(saved_bytes(common, telling), examples["text"]))
     best = None
     for least in range(1, 9):
@@ -156,31 +158,115 @@ def fit(examples: pd.DataFrame) -> ToxicityModel:
     return ToxicityModel(common, telling, least, (0.0, *shares[1:]), tuple(chances))
 
 
-def fit_by_language(examples: pd.DataFrame, least_examples: int = 20) -> dict[str | None, ToxicityModel]:
-    """A model for each ``language`` with enough toxic and ordinary examples, and under None one for all others."""
-    models: dict[str | None, ToxicityModel] = {None: fit(examples)}
-    for language, own in examples.groupby("language"):
-        if min((own["toxic"] == 1).sum(), (own["toxic"] == 0).sum()) >= least_examples:
-            models[language] = fit(own)
-    return models
+@dataclass(frozen=True)
+class Kinds:
+    """Kinds of text told apart by frequent words: the number of each word, and the words' weights in each kind."""
+
+    words: dict[bytes, int]
+    weights: np.ndarray
+
+    def vector(self, text: str | None) -> np.ndarray:
+        """Which of the frequent words a text holds, at length one."""
+        held = np.zeros(len(self.words))
+        held[[self.words[word] for word in set((text or "").lower().encode("utf-8", "replace").split()) & self.words.keys()]] = 1
+        return held / max(1.0, held.sum() ** 0.5)
+
+    def of(self, text: str | None) -> int:
+        return int((self.weights @ self.vector(text)).argmax())
+
+
+def told_apart(texts: list[str], kinds: int = 5, frequent: int = 400, rounds: int = 15, attempts: int = 8) -> Kinds:
+    """Group texts by their frequent words with k-means; of several attempts the closest groups count."""
+    in_texts = Counter(word for text in texts for word in set(text.lower().encode("utf-8", "replace").split()))
+    words = sorted(in_texts, key=lambda word: (-in_texts[word], word))[:frequent]
+    found = Kinds({word: i for i, word in enumerate(words)}, np.zeros((1, len(words))))
+    vectors, best, rng = np.array([found.vector(text) for text in texts]), -1.0, np.random.default_rng(5)
+    for _ in range(attempts):
+        centres = vectors[rng.choice(len(vectors), min(kinds, len(vectors)), replace=False)]
+        for _ in range(rounds):
+            nearest = (vectors @ centres.T).argmax(axis=1)
+            sums = np.array([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])
+            centres = sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1))[:, None]
+        closeness = float((vectors @ centres.T).max(axis=1).sum())
+        if closeness > best:
+            best, found = closeness, Kinds(found.words, centres)
+    return found
+
+
+@dataclass(frozen=True)
+class ToxicityModels:
+    """A model for each kind of text with enough examples, and one for all others."""
+
+    kinds: Kinds
+    own: dict[int, ToxicityModel]
+    general: ToxicityModel
 
+    def scorer(self) -> Callable[[str | None], float]:
+        general, own = scorer(self.general), {kind: scorer(model) for kind, model in self.own.items()}
+        return lambda text: own.get(self.kinds.of(text), general)(text)
 
-def language_of(docs: DataFrame) -> Column:
-    """The documents' ``lang`` column, or NULL if they have none."""
-    return F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+
+def fit_by_kind(examples: pd.DataFrame, least_examples: int = 20) -> ToxicityModels:
+    """Tell kinds of text apart and fit each that has enough toxic and ordinary examples."""
+    if examples.empty:
+        return ToxicityModels(Kinds({}, np.zeros((1, 0))), {}, fit(examples))
+    examples = examples.sort_values(["text", "toxic"])
+    kinds = told_apart(list(examples["text"]))
+    own = {}
+    for kind, rows in examples.groupby(examples["text"].map(kinds.of)):
+        if min((rows["toxic"] == 1).sum(), (rows["toxic"] == 0).sum()) >= least_examples:
+            own[kind] = fit(rows)
+    return ToxicityModels(kinds, own, fit(examples))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int = 6000,
-                         longest_example: int = 200_000) -> dict[str | None, ToxicityModel]:
+                         longest_example: int = 200_000, most_characters: int = 100_000_000) -> ToxicityModels:
     """Fit on at most ``most_examples`` labelled documents, drawn by a hash of their id.
 
-    Examples longer than ``longest_example`` characters are left out.
+    Examples longer than ``longest_example`` characters are left out, and so are
+    those that would bring all examples beyond ``most_characters``.  The models see
+    nothing but texts and labels.
     """
     drawn = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("__id"), "toxic")
     drawn = drawn.orderBy(F.xxhash64("__id"), "__id").limit(most_examples)
-    texts = docs.select("doc_id", "text", language_of(docs).alias("language")).where(F.length("text") <= longest_example)
-    examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("__id")).select("text", "toxic", "language")
-    return fit_by_language(examples.toPandas())
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest_example)
+    examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("__id"))
+    in_order = Window.orderBy(F.xxhash64("text"), "text", "toxic").rowsBetween(Window.unboundedPreceding, 0)
+    examples = examples.withColumn("characters", F.sum(F.length("text")).over(in_order))
+    return fit_by_kind(examples.where(F.col("characters") <= most_characters).select("text", "toxic").toPandas())
+
+
+def scorer(self) -> Callable[[str | None], float]:
+        general, own = scorer(self.general), {kind: scorer(model) for kind, model in self.own.items()}
+        return lambda text: own.get(self.kinds.of(text), general)(text)
+
+
+def fit_by_kind(examples: pd.DataFrame, least_examples: int = 20) -> ToxicityModels:
+    """Tell kinds of text apart and fit each that has enough toxic and ordinary examples."""
+    if examples.empty:
+        return ToxicityModels(Kinds({}, np.zeros((1, 0))), {}, fit(examples))
+    examples = examples.sort_values(["text", "toxic"])
+    kinds = told_apart(list(examples["text"]))
+    own = {}
+    for kind, rows in examples.groupby(examples["text"].map(kinds.of)):
+        if min((rows["toxic"] == 1).sum(), (rows["toxic"] == 0).sum()) >= least_examples:
+            own[kind] = fit(rows)
+    return ToxicityModels(kinds, own, fit(examples))
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int = 6000,
+                         longest_example: int = 200_000, most_characters: int = 100_000_000) -> ToxicityModels:
+    """Fit on at most ``most_examples`` labelled documents, drawn by a hash of their text.
+
+    Examples longer than ``longest_example`` characters are left out, and so are
+    those beyond ``most_characters`` in all.  Only texts and labels are used.
+    """
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest_example)
+    drawn = texts.join(labels, "doc_id").select("text", "toxic", F.xxhash64("text").alias("drawn"))
+    drawn = drawn.orderBy("drawn", "toxic").limit(most_examples)
+    running = F.sum(F.length("text")).over(Window.orderBy("drawn", "toxic", "text").rowsBetween(Window.unboundedPreceding, 0))
+    return fit_by_kind(drawn.withColumn("characters", running).where(F.col("characters") <= most_characters).select("text", "toxic").toPandas())
 
 
 def scorer(model: ToxicityModel) -> Callable[[str | None], float]:
@@ -188,19 +274,18 @@ def scorer(model: ToxicityModel) -> Callable[[str | None], float]:
     return lambda text: model.chances[bisect_right(model.shares, share_of_hits(saved(text), model.gain)) - 1]
 
 
-def toxicity(text: Column, models: dict[str | None, ToxicityModel], language: Column | None = None) -> Column:
+def toxicity(text: Column, models: ToxicityModels) -> Column:
     """Probability that a text is toxic; NULL and empty texts have no window and score lowest."""
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        scorers = {name: scorer(model) for name, model in models.items()}
-        for texts, languages in batches:
-            chances = [scorers.get(name, scorers[None])(value) for value, name in zip(texts, languages)]
-            yield pd.Series(chances, dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        chance = models.scorer()
+        for texts in batches:
+            yield pd.Series([chance(value) for value in texts], dtype="float64")
 
-    return score(text, F.lit(None).cast("string") if language is None else language)
+    return score(text)
 
 
-def drop_toxic(docs: DataFrame, models: dict[str | None, ToxicityModel], threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, models: ToxicityModels, threshold: float = 0.5) -> DataFrame:
     """Documents that score below ``threshold``, with all their columns."""
-    return docs.where(toxicity(whole_text(), models, language_of(docs)) < threshold)
+    return docs.where(toxicity(whole_text(), models) < threshold)

@@ -17,7 +17,7 @@ from matchcast.llm import (
     license_scan, neighbours, ngram_join, personal_data, quality, secret_scan, segmentations, sequence_packing,
     token_counts, toxicity, unigram,
 )
-from matchcast.llm.queries import segmentations_of_documents, tokenizer_file
+from matchcast.llm.queries import segmentations_of_documents, tokenizer_file, toxicity_of_documents
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary files")
 
@@ -221,20 +221,34 @@ def test_rare_toxic_word_stems_of_a_language_are_learned():
     rows = []
     for i in range(1200):  # made-up words; each toxic one of the small language has an ending of its own
         language, toxic = ("small" if i % 10 == 0 else "large"), int(i % 4 == 0)
-        words = list(rng.choice(WORDS, 60))
+        words = list(rng.choice(WORDS if language == "large" else [word[::-1] + "q" for word in WORDS], 60))
         if toxic:
             words[5:60:12] = [f"snozzwump{end}" for end in rng.choice(WORDS, 5)] if language == "small" else ["grumblefink"] * 5
         rows.append((" ".join(words), toxic, language))
     examples = pd.DataFrame(rows, columns=["text", "toxic", "language"])
-    models = toxicity.fit_by_language(examples[:1000])
+    score = toxicity.fit_by_kind(examples[:1000][["text", "toxic"]]).scorer()
     held_out = examples[1000:].query("language == 'small'")
-    score = toxicity.scorer(models["small"])
     assert [int(score(text) >= 0.5) for text in held_out["text"]] == list(held_out["toxic"])
 
 
+def test_toxicity_depends_on_the_text_alone(spark, scratch):
+    rng = np.random.default_rng(11)
+    texts = [" ".join([*rng.choice(WORDS, 30), *(["grumblefink"] * 4 if i % 3 == 0 else [])]) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id long, toxic int")
+    scores = []
+    for lang, source in (("en", "a"), ("de", "b")):
+        folder = f"{scratch}/{lang}"
+        rows = [(i, text, lang if i % 2 else "fr", source) for i, text in enumerate([*texts, None, ""])]
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{folder}/documents.parquet")
+        labels.write.parquet(f"{folder}/labels.parquet")
+        scores.append({i: row["score"] for i, row in by_id(toxicity_of_documents(spark, folder)).items()})
+    assert scores[0] == scores[1] and len(scores[0]) == 202
+    assert toxicity_of_documents(spark, folder).where("predicted = 1").count() == 67
+
+
 def test_dictionary_training_reads_every_example():
-    early = [{f"{zlib.crc32(bytes([i, j % 256, j // 256])):08x}".encode() for j in range(2000)} for i in range(250)]
-    late = [{b"latecomers", *(word.encode() for word in WORDS[:7])}] * 60_000
+    early = [[f"{zlib.crc32(bytes([i, j % 256, j // 256])):08x}".encode() for j in range(2000)] for i in range(250)]
+    late = [[b"latecomers", *(word.encode() for word in WORDS[:7])]] * 60_000
     assert b"latecomers" in toxicity.trained_content(early + late)
 
 
@@ -306,6 +320,7 @@ def test_empty_tables_give_no_rows(spark):
         token_counts.count_tokens(docs, file, ["doc_id"]), segmentations.encode(docs, file),
         sequence_packing.pack_documents(docs, ranks), ngram_join.near_duplicate_groups(docs),
         neighbours.nearest(vectors, F.lit(True)), secret_scan.scan_history(docs)[0], quality.keep_good(docs),
+        toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "0 as toxic"))),
         personal_data.redact(docs), license_scan.scan_licenses(docs.withColumn("path", F.lit("a")), ["doc_id"]),
     ]
     assert [result.count() for result in results] == [0] * len(results)
