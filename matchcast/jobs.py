@@ -9,18 +9,20 @@ pass their own.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators import checks
+from matchcast.operators import checks, storage
+from matchcast.operators.partitioned import PartitionedTable
 from matchcast.plans import forecasts as _forecasts
-from matchcast.plans import frames, pitchers, staging, team_games, team_seasons
+from matchcast.plans import frames, incremental, learning, outlook, pitchers, staging, team_games, team_seasons
 from matchcast.plans import ingest as _ingest
 from matchcast.plans import model as _model
 from matchcast.plans.features import FeatureTables
 from matchcast.schemas import STAGED_SCHEDULE
-from matchcast.session import run_folder
+from matchcast.session import checkpoint_root, run_folder
 from matchcast.settings import DEFAULT_AS_OF, DEFAULT_STANDINGS_DATE
 from matchcast.sources import responses as _landed
 from matchcast.sources import tables
@@ -256,6 +258,47 @@ def ingest_schedule(spark: SparkSession, tables_dir: str, as_of: _dt.datetime =
     )
 
 
+def incremental_team_features(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                              table_root: str | None = None) -> DataFrame:
+    """The team-game table after the responses landed up to ``as_of``, rebuilt only where games changed.
+
+    The table is kept at ``table_root`` and created there from the stored games if
+    it has no version yet.  Without ``table_root`` it goes to a new folder under the
+    shared checkpoint root.
+    """
+    stored, responses = tables.schedule_endpoint(spark, tables_dir), tables.schedule_responses(spark, tables_dir)
+    before = staging.typed_games(stored, as_of)
+    after = staging.typed_games(_ingest.ingest(stored, responses, as_of), as_of)
+    table = PartitionedTable(spark, table_root or run_folder(spark, "team-games"))
+    if not table.versions():
+        table.write(team_games.team_game_features(before))
+    return incremental.update_team_features(table, before, after)
+
+
+# --- reports --------------------------------------------------------------------------
+
+
+def next_game_forecast(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """When and against whom every team plays next, and its chance to win."""
+    return outlook.next_game_forecast(
+        tables.team_ids(spark, tables_dir), tables.schedule_endpoint(spark, tables_dir),
+        tables.completed_predictions(spark, tables_dir), as_of,
+    )
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rows, missing values, mean and deviation of each model input at training and at scoring."""
+    ft = FeatureTables.from_folder(spark, tables_dir, as_of)
+    training = frames.exclude_training_seasons(ft.modeling_frame()).where("home_win is not null")
+    return outlook.feature_drift(training, frames.forecast_horizon(ft.prediction_frame(), as_of))
+
+
+def payroll_match_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams and seasons that no payroll row matches, with the misspelt row that would."""
+    ft = FeatureTables.from_folder(spark, tables_dir)
+    return outlook.payroll_match_gaps(ft.teams, ft.payroll, ft.team_rows())
+
+
 # --- published forecasts --------------------------------------------------------------
 
 
@@ -338,42 +381,77 @@ def fit_win_classifier(spark: SparkSession, tables_dir: str, candidate=None) ->
     return _model.win_probability(fitted, test).select("gamepk", "label", "home_win_prob")
 
 
+def model_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the win models trained on the tables in ``tables_dir``; scoring loads the newest published one."""
+    return f"{checkpoint_root(spark).rstrip('/')}/win-models/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _search(spark: SparkSession, tables_dir: str, trials: int, folds: int):
+    """Trial table of the search on the train split, and the best candidate fitted on all train rows."""
+    train, _ = _train_test(spark, tables_dir)
+    table, best = _model.tune(spark, _model.assign_folds(train, folds), trials, folds)
+    return table, _model.fit(train, best)
+
+
 def tune_win_classifier(spark: SparkSession, tables_dir: str, trials: int = _model.SEARCH_TRIALS,
                         folds: int = _model.CV_FOLDS) -> DataFrame:
     """Trial table of the hyper-parameter search on the train split.
 
     The best trial is refitted on all train rows and saved in a new folder
-    under the shared checkpoint root.
+    under the shared checkpoint root; scoring goes on with the model it has.
     """
-    train, _ = _train_test(spark, tables_dir)
-    train_folds = _model.sized_for_fitting(_model.assign_folds(train, folds))
-    table, best = _model.tune(spark, train_folds, trials, folds)
-    _model.save_model(_model.fit(train, best), run_folder(spark, "models"))
+    table, fitted = _search(spark, tables_dir, trials, folds)
+    _model.save_model(fitted, run_folder(spark, "models"))
     return table
 
 
-def train_win_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+def train_win_model(spark: SparkSession, tables_dir: str, models: str | None = None,
                     trials: int = _model.SEARCH_TRIALS, folds: int = _model.CV_FOLDS) -> DataFrame:
-    """Whole training job: search, refit the best candidate on all train rows, save the model.
+    """Whole training job: search, refit the best candidate on all train rows, publish the model.
 
-    Returns the trial table with the folder the model was saved to; without
-    ``model_path`` the model goes to a new folder under the shared checkpoint
-    root.
+    Returns the trial table with the folder the model was saved to.  From then on
+    the scoring jobs load this model, unless they are given another folder of
+    ``models``.
     """
-    model_path = model_path or run_folder(spark, "models")
-    train, _ = _train_test(spark, tables_dir)
-    train_folds = _model.sized_for_fitting(_model.assign_folds(train, folds))
-    table, best = _model.tune(spark, train_folds, trials, folds)
-    _model.save_model(_model.fit(train, best), model_path)
-    return table.withColumn("model_path", F.lit(model_path))
+    table, fitted = _search(spark, tables_dir, trials, folds)
+    return table.withColumn("model_path", F.lit(_model.publish_model(fitted, models or model_root(spark, tables_dir))))
 
 
-def _default_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Fit the default candidate on the train split and save it in a new run folder."""
+def current_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the newest published model; without one, the default candidate is fitted and published."""
+    root = model_root(spark, tables_dir)
+    found = storage.current_path(spark, root)
+    if found:
+        return found
     train, _ = _train_test(spark, tables_dir)
-    path = run_folder(spark, "models")
-    _model.save_model(_model.fit(train), path)
-    return path
+    return _model.publish_model(_model.fit(train), root)
+
+
+def _dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``select_model_features`` with ``season`` and ``gamedate`` of their game, kept for several fits."""
+    frame = frames.exclude_training_seasons(FeatureTables.from_folder(spark, tables_dir).modeling_frame())
+    return _model.sized_for_fitting(_model.select_features(frame, keep=("season", "gamedate")))
+
+
+def backtest_win_model(spark: SparkSession, tables_dir: str, candidate=None) -> DataFrame:
+    """Forecasts of every season but the first by models that saw earlier seasons only."""
+    return learning.backtest(_dated_rows(spark, tables_dir), candidate or _model.DEFAULT_CANDIDATE)
+
+
+def backtest_report(spark: SparkSession, tables_dir: str, candidate=None) -> DataFrame:
+    """Accuracy and Brier score of the backtest in every season."""
+    return learning.season_scores(backtest_win_model(spark, tables_dir, candidate))
+
+
+def update_win_model(spark: SparkSession, tables_dir: str, days: int = 30, candidate=None,
+                     models: str | None = None) -> DataFrame:
+    """Judge the current and an updated model on the latest ``days`` and publish the better one.
+
+    Returns both models' forecasts of the judged games and which model was promoted.
+    """
+    judged, model = learning.update(_dated_rows(spark, tables_dir), days, candidate or _model.DEFAULT_CANDIDATE)
+    _model.publish_model(model, models or model_root(spark, tables_dir))
+    return judged
 
 
 def horizon_rows(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -399,10 +477,10 @@ def score_win_probability(spark: SparkSession, tables_dir: str, model_path: str
                           as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Home-win probability of each horizon game from the saved model.
 
-    Without ``model_path`` a default-candidate model is fitted on the train
-    split and saved first, so the job also runs before any training job.
+    Without ``model_path`` this is the model that the training and update jobs
+    published last.
     """
-    path = model_path or _default_model_path(spark, tables_dir)
+    path = model_path or current_model_path(spark, tables_dir)
     return _model.win_probability(_model.load_model(path), horizon_rows(spark, tables_dir, as_of)).select(
         "gamepk", "home_win_prob"
     )
@@ -430,7 +508,7 @@ def forecast_upcoming_games(spark: SparkSession, tables_dir: str, model_path: st
     """Published table after upserting today's forecasts of the horizon games."""
     from matchcast.operators.upsert import upsert
 
-    path = model_path or _default_model_path(spark, tables_dir)
+    path = model_path or current_model_path(spark, tables_dir)
     scored = _model.win_probability(_model.load_model(path), horizon_rows(spark, tables_dir, as_of))
     new_rows = _forecasts.publishable_forecasts(scored, as_of)
     published = tables.completed_predictions(spark, tables_dir).select(*_forecasts.PUBLISHED_COLUMNS)

@@ -94,7 +94,12 @@ def team_game_features(games: DataFrame) -> DataFrame:
     games played but add nothing to the sums.  Changing a game's result can
     only change features of later games.
     """
-    running = _running(_unpivot(games), dedupe=True)
+    return features_of_team_rows(_unpivot(games))
+
+
+def features_of_team_rows(team_rows: DataFrame) -> DataFrame:
+    """The team-game table of the given team rows, which must be whole groups of a team and season."""
+    running = _running(team_rows, dedupe=True)
     return _rates(running).select(*[f.name for f in TEAM_GAME_FEATURES.fields])
 
 
