@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchcast.operators import checks, storage
 from matchcast.operators.partitioned import PartitionedTable
 from matchcast.plans import forecasts as _forecasts
-from matchcast.plans import frames, incremental, learning, outlook, pitchers, staging, team_games, team_seasons
+from matchcast.plans import build, frames, incremental, learning, outlook, pitchers, staging, team_games, team_seasons
 from matchcast.plans import ingest as _ingest
 from matchcast.plans import model as _model
 from matchcast.plans.features import FeatureTables
@@ -517,6 +517,15 @@ def forecast_upcoming_games(spark: SparkSession, tables_dir: str, model_path: st
 
 # --- scheduled runs -------------------------------------------------------------------
 
+def build_all_tables(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
+                     wanted=tuple(build.TABLES), seed_path: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Replace the staged, feature and frame tables under ``out_root``; see ``plans.build.build_tables``."""
+    return build.build_tables(
+        spark, tables.schedule_endpoint(spark, tables_dir), tables.team_ids(spark, tables_dir),
+        tables.payroll_tables(spark, tables_dir), as_of, out_root or run_folder(spark, "league-tables"), wanted, seed_path,
+    )
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None,
                   as_of: _dt.datetime = DEFAULT_AS_OF, model_path: str | None = None) -> DataFrame:
     """The scheduled run; see ``plans.refresh.daily_refresh``.  Returns its report."""

@@ -121,11 +121,10 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     """
     marked = F.regexp_replace(F.col("body"), _NULL_RESUME, _NULL_RESUME_MARKER)
     # In brackets, a complete JSON value is a list of one; truncated, empty and trailing text are not.
-    value = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    values = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    dates = F.from_json(marked, ENVELOPE_SCHEMA)["dates"]
     env = F.struct(
-        F.coalesce(F.size(F.try_variant_get(value, "$", "array<variant>")) == 1, F.lit(False)).alias("is_json"),
-        F.try_variant_get(value, "$[0].dates", "array<variant>").isNotNull().alias("has_dates"),
-        F.from_json(marked, ENVELOPE_SCHEMA)["dates"].alias("dates"),
+        F.coalesce(values == 1, F.lit(False)).alias("is_json"), dates.isNotNull().alias("has_dates"), dates.alias("dates")
     )
     return responses.withColumn("__env", F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), env))
 

@@ -45,8 +45,22 @@ def completed_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, COMPLETED_PREDICTIONS)
 
 
+# Values survive a seed file as they are: blanks, quotes, delimiters and line breaks, and empty text apart from NULL.
+SEED_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "\\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def team_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a team lookup kept as a CSV seed file with a header row."""
     from matchcast.schemas import TEAM_IDS as schema
 
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**SEED_FORMAT, mode="FAILFAST", enforceSchema=False).csv(path)
+
+
+def write_team_seed(teams: DataFrame, path: str) -> None:
+    """Write a team lookup as a CSV seed file that ``team_seed_csv`` reads back unchanged."""
+    from matchcast.schemas import TEAM_IDS as schema
+
+    teams.select(*schema.names).write.options(**SEED_FORMAT, quoteAll=True).csv(path)
