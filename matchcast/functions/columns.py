@@ -7,6 +7,7 @@ whole-stage code generation; none needs a Python UDF.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -133,3 +134,12 @@ def as_datetime(value: _dt.datetime | str) -> _dt.datetime:
     if value.tzinfo is not None:
         value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     return value
+
+
+def is_among(column: str, values: Collection) -> Column:
+    """Whether the column's value is one of ``values``; NULL is among them if None is.
+
+    Never NULL itself, also when ``values`` is empty or holds None alone.
+    """
+    known = [value for value in values if value is not None]
+    return F.when(F.col(column).isNull(), F.lit(None in values)).otherwise(F.col(column).isin(known))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchcast.operators import checks, storage
 from matchcast.operators.partitioned import PartitionedTable
 from matchcast.plans import forecasts as _forecasts
-from matchcast.plans import build, frames, incremental, learning, outlook, pitchers, staging, team_games, team_seasons
+from matchcast.plans import build, frames, games_table, incremental, learning, outlook, pitchers, staging, team_games, team_seasons
 from matchcast.plans import ingest as _ingest
 from matchcast.plans import model as _model
 from matchcast.plans.features import FeatureTables
@@ -258,6 +258,19 @@ def ingest_schedule(spark: SparkSession, tables_dir: str, as_of: _dt.datetime =
     )
 
 
+def games_table_versions(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """A version of the games table for each day with responses: its games by season, and which seasons it wrote.
+
+    The table is built in the new folder ``table_root``, by default one under the
+    shared checkpoint root, where any of its versions can be read again.
+    """
+    root = table_root or run_folder(spark, "games-by-day")
+    return games_table.daily_versions(
+        PartitionedTable(spark, f"{root}/games"), tables.schedule_endpoint(spark, tables_dir),
+        tables.schedule_responses(spark, tables_dir), f"{root}/parsed",
+    )
+
+
 def incremental_team_features(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                               table_root: str | None = None) -> DataFrame:
     """The team-game table after the responses landed up to ``as_of``, rebuilt only where games changed.

@@ -11,6 +11,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from matchcast.operators.partitioned import PartitionedTable
 from matchcast.plans.ingest import STORED_COLUMNS, ingest
 from matchcast.schemas import SCHEDULE_ENDPOINT, SCHEDULE_RESPONSES
 from matchcast.streaming import refresh
@@ -141,3 +142,17 @@ def test_replayed_batch_changes_nothing(spark, stored):
     twice = refresh.merge_versions(once, batch)
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
     assert once.where(F.col("gamepk") == 1).first()["applied_response_id"] == 2
+
+
+def test_batches_share_untouched_seasons_and_old_versions_can_go(spark, scratch, stored):
+    older = stored.where("gamepk = 900").withColumn("gamedate", F.lit(dt.date(2024, 7, 6)))
+    seasons = stored.where("gamepk = 1").unionByName(older)
+    folders = _folders(scratch)
+    for ids in ([2], [3], [6]):
+        _land(spark, f"{scratch}/landing", ids)
+    refresh.run_schedule_stream(spark, f"{scratch}/landing", stored=seasons, files_per_batch=1, keep_versions=1, **folders)
+    table = PartitionedTable(spark, folders["table_root"])
+    assert len(table.versions()) == 1
+    partitions = table._manifest()["partitions"]
+    assert partitions["season=2024"] < partitions["season=2025"]
+    assert {r["gamepk"]: r["home_score"] for r in table.read().collect()} == {1: 5, 900: None}
