@@ -42,6 +42,7 @@ CUES = (
 PHONE_FORM = r"^[0-9]{3}[)\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$"
 DATE_FORM = r"^(?:(?:19|20)[0-9]{2}[.\x20-][0-9]{1,2}[.\x20-][0-9]{1,2}|[0-9]{1,2}[.\x20-][0-9]{1,2}[.\x20-](?:19|20)[0-9]{2})(?![0-9])"
 CONTEXT = 24
+PIECE = 256
 FEATURES = ["digits", "length", "groups", "letters", "brackets", "glued"]
 
 
@@ -94,15 +95,32 @@ def plain(value: Column) -> Column:
     return F.when(value.rlike("[A-Za-z]"), F.lower(address)).otherwise(F.regexp_replace(value, "[^0-9]", ""))
 
 
-def described(text: Column, span: Column, strict: Column, known: Column) -> Column:
+def with_context(pieces: Column, span: Column) -> Column:
+    """A span with the text just before it and the character after it.
+
+    ``pieces`` is the text cut every ``PIECE`` code points.  A position in the whole text
+    is only found by walking there from its beginning, which adds up over many spans.
+    """
+    piece = lambda number: F.coalesce(F.get(pieces, number.cast("int")), F.lit(""))
+    here = F.floor(span["start"] / PIECE)
+    near = F.concat(piece(here - 1), piece(here))
+    at = span["start"] - F.greatest(here - 1, F.lit(0)) * PIECE
+    return F.struct(
+        *[span[name].alias(name) for name in ("kind", "start", "end", "value")],
+        F.substring(near, (F.greatest(at - CONTEXT, F.lit(0)) + 1).cast("int"), F.least(at, F.lit(CONTEXT)).cast("int")).alias("before"),
+        F.substring(piece(F.floor(span["end"] / PIECE)), span["end"] % PIECE + 1, F.lit(1)).alias("after"),
+    )
+
+
+def described(span: Column, strict: Column, known: Column) -> Column:
     """A span with its evidence and the format features that the trees see.
 
-    ``known`` lists the strict data of the text.  The features leave out the
-    cue word before a span, so that the trees recognise data that lacks it.
+    ``known`` holds the plain strict data of the text, a bar after each, so that one
+    search tells whether any of it ends with the span.  The features leave out the cue
+    word before a span, so that the trees recognise data that lacks it.
     """
-    start, end, value = span["start"], span["end"], span["value"]
-    before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-    around = F.concat(F.substring(before, -1, 1), F.lit(" "), F.substring(text, end + 1, F.lit(1)))
+    start, end, value, before = span["start"], span["end"], span["value"], span["before"]
+    around = F.concat(F.substring(before, -1, 1), F.lit(" "), span["after"])
     features = {
         "digits": F.length(F.regexp_replace(value, "[^0-9]", "")),
         "length": end - start,
@@ -114,7 +132,7 @@ def described(text: Column, span: Column, strict: Column, known: Column) -> Colu
     cued = before.rlike(CUES) & ~features["glued"] & (~value.rlike(DATE_FORM) | before.rlike(r"(?i)\bborn\b"))
     number = (
         features["digits"].between(7, 19) & ~features["glued"]
-        & (cued | value.rlike(PHONE_FORM) | F.exists(known, lambda other: F.endswith(plain(other["value"]), plain(value))))
+        & (cued | value.rlike(PHONE_FORM) | F.contains(known, F.concat(plain(value), F.lit("|"))))
     )
     evident = F.when(span["kind"] == "spelled_email", plain(value).rlike(r"\.[a-z]{2,}$")).otherwise(number)
     return F.struct(
@@ -141,9 +159,18 @@ def propose(docs: DataFrame, columns: list[str]) -> DataFrame:
             lambda span: ~F.exists("__strict", lambda other: touches(span, other)),
         ),
     )
+    plain_data = F.array_distinct(F.transform("__strict", lambda span: F.concat(plain(span["value"]), F.lit("|"))))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    found = found.withColumns({
+        "__known": F.array_join(plain_data, ""),
+        "__pieces": F.when(F.size("__strict") + F.size("__loose") > 0, pieces),
+    })
+    found = found.withColumns({
+        name: F.transform(name, lambda span: with_context(F.col("__pieces"), span)) for name in ("__strict", "__loose")
+    })
     proposed = F.concat(
-        F.transform("__strict", lambda span: described(text, span, F.lit(True), F.col("__strict"))),
-        F.transform("__loose", lambda span: described(text, span, F.lit(False), F.col("__strict"))),
+        F.transform("__strict", lambda span: described(span, F.lit(True), F.col("__known"))),
+        F.transform("__loose", lambda span: described(span, F.lit(False), F.col("__known"))),
     )
     return found.select(*columns, proposed.alias("proposed"))
 
