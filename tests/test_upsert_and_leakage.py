@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast.operators.upsert import RepeatedKeyError, latest_per_key, upsert
-from matchcast.plans import pitchers, staging, team_games
+from matchcast.plans import frames, pitchers, staging, team_games
+from matchcast.plans.features import FeatureTables
 from matchcast.sources import tables
 
 
@@ -114,3 +115,22 @@ def test_prior_totals_equal_brute_force(spark, seed):
     assert len(got) == len(rows)
     for r in got:
         assert (r["n"], r["total"]) == expected(r["k"], r["t"], r["u"]), r
+
+
+def test_horizon_features_from_needed_history_equal_the_full_build(spark, small_dir):
+    ft = FeatureTables.from_folder(spark, small_dir)
+    full = frames.forecast_horizon(ft.prediction_frame(), ft.as_of)
+    assert sorted(map(repr, ft.horizon_frame().collect())) == sorted(map(repr, full.collect()))
+
+
+def test_updates_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    updates = spark.range(3).mapInArrow(seen, "id long")
+    assert upsert(spark.range(2, 6), updates, ["id"]).count() == 6
+    assert computed.value == 3
