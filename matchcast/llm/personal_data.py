@@ -185,9 +185,9 @@ def tree_column(node, value: Column) -> Column:
 
 
 def fitted_score(examples: DataFrame, trees: int, depth: int) -> Callable[[Column], Column]:
-    """Fit boosted trees and return their score as a function of a span."""
+    """Fit boosted trees on weighted ``examples`` and return their score as a function of a span."""
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=5).fit(vectors)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=5, weightCol="spans").fit(vectors)
     fitted = [(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights)]
     return lambda span: sum((weight * tree_column(root, span) for root, weight in fitted), F.lit(0.0))
 
@@ -205,41 +205,39 @@ def calibrated(scores: list[tuple[float, float, int]], precision: float) -> floa
     return threshold
 
 
-def learn(proposed: DataFrame, most_examples: int, trees: int, depth: int, precision: float) -> Callable[[Column], Column]:
-    """Learn from bounded samples of the numbers which spans to redact.
+def learn(proposed: DataFrame, trees: int, depth: int, precision: float) -> Callable[[Column], Column]:
+    """Learn from all numbers which spans to redact.
 
     Only some personal numbers follow a cue word.  How many do is known from the
     strict ones; loose numbers of a form that follows one as often are personal
-    as well, however many there are.  Without enough examples, the spans with
-    evidence are redacted.
+    as well, however many there are.  Numbers of the same form are one example that
+    weighs as much as all of them.  Without enough numbers, the spans with evidence
+    are redacted.
     """
     spans = proposed.select(F.explode("proposed").alias("span")).select("span.*")
-    drawn = [
-        spans.where(chosen).orderBy(F.xxhash64("start", "end", *FEATURES), "start").limit(most_examples)
-        for chosen in (F.col("kind").isin("card", "phone"), F.col("kind") == "number")
-    ]
-    drawn = drawn[0].unionByName(drawn[1]).select("strict", F.col("cued").cast("double").alias("label"), *FEATURES)
-    drawn = saved(drawn, "personal-data-examples")
-    counts = {(strict, label): count for strict, label, count in drawn.groupBy("strict", "label").count().collect()}
+    numbers = spans.where(F.col("kind").isin("card", "phone", "number"))
+    forms = numbers.groupBy("strict", F.col("cued").cast("double").alias("label"), *FEATURES).agg(F.count("*").alias("spans"))
+    forms = saved(forms, "personal-data-forms")
+    counts = {(strict, label): count for strict, label, count in forms.groupBy("strict", "label").agg(F.sum("spans")).collect()}
     if min(counts.get(group, 0) for group in ((True, 1.0), (False, 1.0), (False, 0.0))) < 20:
         return lambda span: span["evident"]
     usual = counts[True, 1.0] / (counts[True, 1.0] + counts.get((True, 0.0), 0))
-    loose = drawn.where("not strict")
+    loose = forms.where("not strict")
     score = fitted_score(loose, trees, depth)
     by_score = loose.withColumn("score", F.round(score(F.struct(*FEATURES)), 6)).groupBy("score")
-    scores = [(value, cued / usual, count) for value, cued, count in by_score.agg(F.sum("label"), F.count("*")).collect()]
+    scores = [(value, cued / usual, count) for value, cued, count in by_score.agg(F.sum(F.col("label") * F.col("spans")), F.sum("spans")).collect()]
     threshold = calibrated(scores, precision)
     return lambda span: span["evident"] | ((span["kind"] == "number") & (F.round(score(span), 6) >= threshold))
 
 
-def find_personal_data(docs: DataFrame, columns: list[str], most_examples: int = 10_000, trees: int = 10,
-                       depth: int = 3, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, columns: list[str], trees: int = 10, depth: int = 3,
+                       precision: float = 0.95) -> DataFrame:
     """Return the named ``columns`` and ``spans``: kind, start and end of all personal data in ``text``.
 
     NULL and empty texts have no spans.  Spans are sorted by start, then kind.
     """
     proposed = saved(propose(docs, columns), "personal-data-proposals")
-    is_personal = learn(proposed, most_examples, trees, depth, precision)
+    is_personal = learn(proposed, trees, depth, precision)
     order = F.create_map(*[F.lit(part) for i, kind in enumerate(KINDS) for part in (kind, i)])
     chosen = F.transform(
         F.filter("proposed", is_personal),

@@ -324,3 +324,18 @@ def test_empty_tables_give_no_rows(spark):
         personal_data.redact(docs), license_scan.scan_licenses(docs.withColumn("path", F.lit("a")), ["doc_id"]),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_rare_forms_of_personal_data_count_among_many_numbers(spark):
+    def spans(n, strict, cued, digits):
+        features = ", ".join(f"'{name}', double({digits if name == 'digits' else 0})" for name in personal_data.FEATURES)
+        kind = "phone" if strict else "number"
+        return spark.range(n).selectExpr(
+            f"array(named_struct('kind', '{kind}', 'start', int(id), 'end', int(id) + 9, 'strict', {strict}, 'cued', {cued}, "
+            f"'evident', {cued}, {features})) as proposed"
+        )
+
+    proposed = spans(25, True, True, 12).unionByName(spans(25, False, True, 12)).unionByName(spans(40_000, False, False, 9))
+    is_personal = personal_data.learn(proposed, 3, 2, 0.95)
+    forms = spans(1, False, False, 12).unionByName(spans(1, False, False, 9))
+    assert [row[0] for row in forms.select(is_personal(F.col("proposed")[0])).collect()] == [True, False]
