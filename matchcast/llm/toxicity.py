@@ -219,54 +219,25 @@ def fit_by_kind(examples: pd.DataFrame, least_examples: int = 20) -> ToxicityMod
     return ToxicityModels(kinds, own, fit(examples))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int = 6000,
-                         longest_example: int = 200_000, most_characters: int = 100_000_000) -> ToxicityModels:
-    """Fit on at most ``most_examples`` labelled documents, drawn by a hash of their id.
-
-    Examples longer than ``longest_example`` characters are left out, and so are
-    those that would bring all examples beyond ``most_characters``.  The models see
-    nothing but texts and labels.
-    """
-    drawn = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("__id"), "toxic")
-    drawn = drawn.orderBy(F.xxhash64("__id"), "__id").limit(most_examples)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= longest_example)
-    examples = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("__id"))
-    in_order = Window.orderBy(F.xxhash64("text"), "text", "toxic").rowsBetween(Window.unboundedPreceding, 0)
-    examples = examples.withColumn("characters", F.sum(F.length("text")).over(in_order))
-    return fit_by_kind(examples.where(F.col("characters") <= most_characters).select("text", "toxic").toPandas())
-
-
-def scorer(self) -> Callable[[str | None], float]:
-        general, own = scorer(self.general), {kind: scorer(model) for kind, model in self.own.items()}
-        return lambda text: own.get(self.kinds.of(text), general)(text)
-
-
-def fit_by_kind(examples: pd.DataFrame, least_examples: int = 20) -> ToxicityModels:
-    """Tell kinds of text apart and fit each that has enough toxic and ordinary examples."""
-    if examples.empty:
-        return ToxicityModels(Kinds({}, np.zeros((1, 0))), {}, fit(examples))
-    examples = examples.sort_values(["text", "toxic"])
-    kinds = told_apart(list(examples["text"]))
-    own = {}
-    for kind, rows in examples.groupby(examples["text"].map(kinds.of)):
-        if min((rows["toxic"] == 1).sum(), (rows["toxic"] == 0).sum()) >= least_examples:
-            own[kind] = fit(rows)
-    return ToxicityModels(kinds, own, fit(examples))
-
-
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_examples: int = 6000,
                          longest_example: int = 200_000, most_characters: int = 100_000_000) -> ToxicityModels:
     """Fit on at most ``most_examples`` labelled documents, drawn by a hash of their text.
 
     Examples longer than ``longest_example`` characters are left out, and so are
     those beyond ``most_characters`` in all.  Only texts and labels are used.
+    Documents meet their labels as hashes and lengths; only the texts of the drawn
+    examples are read after that.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
-    texts = docs.select("doc_id", "text").where(F.length("text") <= longest_example)
-    drawn = texts.join(labels, "doc_id").select("text", "toxic", F.xxhash64("text").alias("drawn"))
-    drawn = drawn.orderBy("drawn", "toxic").limit(most_examples)
-    running = F.sum(F.length("text")).over(Window.orderBy("drawn", "toxic", "text").rowsBetween(Window.unboundedPreceding, 0))
-    return fit_by_kind(drawn.withColumn("characters", running).where(F.col("characters") <= most_characters).select("text", "toxic").toPandas())
+    texts = docs.where(F.length("text") <= longest_example).select("doc_id", "text", F.xxhash64("text").alias("drawn"))
+    sizes = texts.select("doc_id", "drawn", F.length("text").alias("length"))
+    drawn = sizes.join(labels, "doc_id").orderBy("drawn", "toxic").limit(most_examples)
+    running = F.sum("length").over(Window.orderBy("drawn", "toxic").rowsBetween(Window.unboundedPreceding, 0))
+    drawn = drawn.withColumn("characters", running).where(F.col("characters") <= most_characters).select("doc_id", "drawn", "toxic")
+    examples = drawn.toPandas()
+    wanted = docs.sparkSession.createDataFrame(examples.drop_duplicates("drawn"), drawn.schema).select("doc_id", "drawn")
+    found = texts.join(F.broadcast(wanted), ["doc_id", "drawn"]).select("drawn", "text").toPandas().drop_duplicates("drawn")
+    return fit_by_kind(examples.merge(found, on="drawn")[["text", "toxic"]])
 
 
 def scorer(model: ToxicityModel) -> Callable[[str | None], float]:

@@ -339,3 +339,18 @@ def test_rare_forms_of_personal_data_count_among_many_numbers(spark):
     is_personal = personal_data.learn(proposed, 3, 2, 0.95)
     forms = spans(1, False, False, 12).unionByName(spans(1, False, False, 9))
     assert [row[0] for row in forms.select(is_personal(F.col("proposed")[0])).collect()] == [True, False]
+
+
+def test_toxicity_examples_are_the_first_texts_by_hash(spark, monkeypatch):
+    texts = [f"text {i % 40}" for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, None), (61, "x" * 50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 62)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "fit_by_kind", lambda examples: sorted(map(tuple, examples.values)))
+    found = toxicity.train_toxicity_model(docs, labels, most_examples=30, longest_example=40, most_characters=120)
+    rows = docs.where("doc_id < 60").join(labels, "doc_id").selectExpr("xxhash64(text) as hash", "toxic", "text").collect()
+    expected, characters = [], 0
+    for _, toxic, text in sorted(map(tuple, rows))[:30]:
+        characters += len(text)
+        if characters <= 120:
+            expected.append((text, toxic))
+    assert found == sorted(expected)
