@@ -108,7 +108,7 @@ def _reason(env) -> Column:
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(REASON_HTTP))
         .when(F.col("body").isNull(), F.lit(REASON_NULL_BODY))
         .when(~env["is_json"], F.lit(REASON_MALFORMED))
-        .when(~env["has_dates"], F.lit(REASON_NO_DATES))
+        .when(env["dates"].isNull(), F.lit(REASON_NO_DATES))
     )
 
 
@@ -119,13 +119,13 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     column only through generators, which keeps the optimizer from copying
     the parse into pushed-down filters.
     """
-    marked = F.regexp_replace(F.col("body"), _NULL_RESUME, _NULL_RESUME_MARKER)
+    body = F.col("body")
+    # Few responses hold a suspended game; the others need no search by pattern.
+    marked = F.when(F.contains(body, F.lit('"resumeDate"')), F.regexp_replace(body, _NULL_RESUME, _NULL_RESUME_MARKER)).otherwise(body)
     # In brackets, a complete JSON value is a list of one; truncated, empty and trailing text are not.
     values = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     dates = F.from_json(marked, ENVELOPE_SCHEMA)["dates"]
-    env = F.struct(
-        F.coalesce(values == 1, F.lit(False)).alias("is_json"), dates.isNotNull().alias("has_dates"), dates.alias("dates")
-    )
+    env = F.struct(F.coalesce(values == 1, F.lit(False)).alias("is_json"), dates.alias("dates"))
     return responses.withColumn("__env", F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), env))
 
 

@@ -55,3 +55,14 @@ def test_landed_json_files_read_as_responses(spark, scratch):
     from matchcast.sources.responses import quarantined
 
     assert [r["reason"] for r in quarantined(responses).collect()] == ["malformed_json"]
+
+
+def test_numbers_in_responses_keep_their_meaning(spark):
+    from pyspark.sql import functions as F
+
+    from matchcast.functions.columns import lenient_number, whole_number
+
+    texts = ["3", "+3.0", " -4. ", "3.5", "1e400", "NaN", "3d", "-.--", "", None]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string").orderBy("i")
+    found = [tuple(row) for row in rows.select(whole_number(F.col("text")), lenient_number(F.col("text"))).collect()]
+    assert found == [(3, 3.0), (3, 3.0), (-4, -4.0), (None, 3.5)] + [(None, None)] * 6
