@@ -5,10 +5,8 @@ are parsed once, with an explicit schema holding only the fields the jobs use,
 so the parser skips everything else and never copies game objects as text.
 
 A suspended game carries a ``resumeDate`` key whose value may be null, and a
-null value must still count as present.  Before parsing, a literal
-``"resumeDate": null`` is rewritten to a marker string, so after parsing the
-field is NULL exactly when the key is absent.  The rewrite cannot touch text
-inside a JSON string, where quotes are escaped.
+null value must still count as present.  The field is read as a variant, in
+which a JSON null is a value, so it is NULL exactly when the key is absent.
 """
 
 from __future__ import annotations
@@ -28,7 +26,18 @@ _LINE = T.StructType(
     ]
 )
 
-_SIDE = T.StructType(
+_STARTER = T.StructField(
+    "probablePitcher",
+    T.StructType(
+        [
+            T.StructField("id", T.StringType()),
+            T.StructField("fullName", T.StringType()),
+            T.StructField("stats", T.ArrayType(T.StructType([T.StructField("stats", _LINE)]))),
+        ]
+    ),
+)
+
+_TEAM_RESULT = T.StructType(
     [
         T.StructField("team", T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])),
         T.StructField("score", T.StringType()),
@@ -43,43 +52,35 @@ _SIDE = T.StructType(
                 ]
             ),
         ),
-        T.StructField(
-            "probablePitcher",
-            T.StructType(
-                [
-                    T.StructField("id", T.StringType()),
-                    T.StructField("fullName", T.StringType()),
-                    T.StructField("stats", T.ArrayType(T.StructType([T.StructField("stats", _LINE)]))),
-                ]
-            ),
-        ),
     ]
 )
 
 # One game object of the schedule feed (only the fields used downstream).  Values are read as text and
 # converted later, so an oddly typed one never costs the rest of the response.
-GAME_SCHEMA = T.StructType(
-    [
-        T.StructField("gamePk", T.StringType()),
-        T.StructField("calendarEventID", T.StringType()),
-        T.StructField("gameType", T.StringType()),
-        T.StructField("gameDate", T.StringType()),
-        T.StructField("officialDate", T.StringType()),
-        T.StructField("status", T.StructType([T.StructField("statusCode", T.StringType())])),
-        T.StructField("teams", T.StructType([T.StructField("home", _SIDE), T.StructField("away", _SIDE)])),
-        T.StructField("resumeDate", T.StringType()),
-    ]
-)
+def _envelope(side: T.StructType) -> T.StructType:
+    """Whole body: the dates list with its game objects."""
+    game = T.StructType(
+        [
+            T.StructField("gamePk", T.StringType()),
+            T.StructField("calendarEventID", T.StringType()),
+            T.StructField("gameType", T.StringType()),
+            T.StructField("gameDate", T.StringType()),
+            T.StructField("officialDate", T.StringType()),
+            T.StructField("status", T.StructType([T.StructField("statusCode", T.StringType())])),
+            T.StructField("teams", T.StructType([T.StructField("home", side), T.StructField("away", side)])),
+            T.StructField("resumeDate", T.VariantType()),
+        ]
+    )
+    dates = T.ArrayType(T.StructType([T.StructField("games", T.ArrayType(game))]))
+    return T.StructType([T.StructField("dates", dates)])
 
-# Whole body: the dates list with its game objects.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("dates", T.ArrayType(T.StructType([T.StructField("games", T.ArrayType(GAME_SCHEMA))]))),
-    ]
-)
 
-_NULL_RESUME = r'"resumeDate"\s*:\s*null'
-_NULL_RESUME_MARKER = '"resumeDate":"(null)"'
+ENVELOPE_SCHEMA = _envelope(T.StructType([*_TEAM_RESULT.fields, _STARTER]))
+# The starters' statistics are the largest part of a body; jobs that use none skip them.
+RESULTS_SCHEMA = _envelope(_TEAM_RESULT)
+
+_FAULT = "_corrupt_record"
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 
 # Zero-based positions in a starter's ``stats`` list.
 GAME_LINE = 1
@@ -112,21 +113,30 @@ def _reason(env) -> Column:
     )
 
 
-def with_envelope(responses: DataFrame) -> DataFrame:
+def with_envelope(responses: DataFrame, envelope: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:
     """Add ``__env``, the parsed body (NULL unless the status is 200 and a body exists).
 
     The body is parsed in this one projection; later steps read the parsed
     column only through generators, which keeps the optimizer from copying
-    the parse into pushed-down filters.
+    the parse into pushed-down filters.  One pass reads the fields and tells
+    whether the body is sound; only faulty and oddly typed bodies are read again.
     """
     body = F.col("body")
-    # Few responses hold a suspended game; the others need no search by pattern.
-    marked = F.when(F.contains(body, F.lit('"resumeDate"')), F.regexp_replace(body, _NULL_RESUME, _NULL_RESUME_MARKER)).otherwise(body)
     # In brackets, a complete JSON value is a list of one; truncated, empty and trailing text are not.
-    values = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    dates = F.from_json(marked, ENVELOPE_SCHEMA)["dates"]
-    env = F.struct(F.coalesce(values == 1, F.lit(False)).alias("is_json"), dates.alias("dates"))
-    return responses.withColumn("__env", F.when((F.col("http_status") == 200) & F.col("body").isNotNull(), env))
+    listed = T.StructType([T.StructField("bodies", T.ArrayType(envelope)), T.StructField(_FAULT, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"bodies":['), body, F.lit("]}")), listed, _STRICT_JSON)
+    values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+
+    def env(is_json: Column, dates: Column) -> Column:
+        return F.struct(F.coalesce(is_json, F.lit(False)).alias("is_json"), dates.alias("dates"))
+
+    def checked(found: Column) -> Column:
+        sound = env(F.size(found["bodies"]) == 1, F.get(found["bodies"], F.lit(0))["dates"])
+        return F.when(found[_FAULT].isNull(), sound).otherwise(env(values == 1, F.from_json(body, envelope)["dates"]))
+
+    # The lambda names the parsed body, so it is parsed once however often it is used.
+    once = F.get(F.transform(F.array(parsed), checked), F.lit(0))
+    return responses.withColumn("__env", F.when((F.col("http_status") == 200) & body.isNotNull(), once))
 
 
 def classified(responses: DataFrame) -> DataFrame:
@@ -136,7 +146,7 @@ def classified(responses: DataFrame) -> DataFrame:
     not one complete JSON value, JSON without a ``dates`` array.
     """
     keep = [c for c in responses.columns if c != "body"]
-    parsed = with_envelope(responses)
+    parsed = with_envelope(responses, RESULTS_SCHEMA)
     facts = F.struct(_reason(F.col("__env")).alias("reason"), F.length("body").cast("int").alias("body_length"))
     return parsed.select(*keep, F.inline(F.array(facts)))
 
@@ -154,12 +164,12 @@ def games_by_response(responses: DataFrame) -> DataFrame:
     """``response_id`` and ``games``, the parsed game objects, of every valid response."""
     env = F.col("__env")
     facts = F.struct(_reason(env).alias("reason"), env["dates"].alias("dates"))
-    parsed = with_envelope(spread(responses)).select("response_id", F.inline(F.array(facts)))
+    parsed = with_envelope(spread(responses), RESULTS_SCHEMA).select("response_id", F.inline(F.array(facts)))
     lists = F.filter(F.transform("dates", lambda date: date["games"]), lambda games: games.isNotNull())
     return parsed.where("reason is null").select("response_id", F.flatten(lists).alias("games"))
 
 
-def game_objects(responses: DataFrame) -> DataFrame:
+def game_objects(responses: DataFrame, envelope: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:
     """One row per game object of every valid response, in order.
 
     Columns: the response's columns (without ``body``), ``date_pos``,
@@ -167,7 +177,7 @@ def game_objects(responses: DataFrame) -> DataFrame:
     has a ``resumeDate`` key, whatever its value).
     """
     keep = [c for c in responses.columns if c != "body"]
-    parsed = with_envelope(spread(responses))
+    parsed = with_envelope(spread(responses), envelope)
     env = F.col("__env")
     valid_dates = F.when(_reason(env).isNull(), env["dates"])
     dates = parsed.select(*keep, F.posexplode(valid_dates).alias("date_pos", "__date"))
@@ -179,8 +189,8 @@ def _line_value(stats: Column, position: int, field: str) -> Column:
     return lenient_number(F.get(stats, position)["stats"][field])
 
 
-def flat_game_columns(final_only_results: bool = True) -> list[Column]:
-    """The 32 flat game columns, read from ``game`` (see ``game_objects``)."""
+def flat_game_columns(starters: bool = True) -> list[Column]:
+    """The 32 flat game columns, read from ``game`` (see ``game_objects``); 18 without the ``starters``."""
     g = F.col("game")
     status = g["status"]["statusCode"]
     is_final = status == F.lit("F")
@@ -196,14 +206,18 @@ def flat_game_columns(final_only_results: bool = True) -> list[Column]:
     ]
     for s in SIDES:
         side = g["teams"][s]
-        pitcher = side["probablePitcher"]
-        stats = pitcher["stats"]
         cols += [
             whole_number(side["team"]["id"]).alias(f"{s}_id"),
             F.when(is_final, whole_number(side["score"]).try_cast("int")).alias(f"{s}_score"),
             whole_number(side["leagueRecord"]["wins"]).try_cast("int").alias(f"{s}_wins"),
             whole_number(side["leagueRecord"]["losses"]).try_cast("int").alias(f"{s}_losses"),
             side["leagueRecord"]["pct"].alias(f"{s}_pct"),
+        ]
+        if not starters:
+            continue
+        pitcher = side["probablePitcher"]
+        stats = pitcher["stats"]
+        cols += [
             whole_number(pitcher["id"]).alias(f"{s}_pitcher_id"),
             pitcher["fullName"].alias(f"{s}_pitcher_fullname"),
             _line_value(stats, SEASON_LINE, "era").alias(f"{s}_pitcher_era_postgame"),
@@ -215,15 +229,15 @@ def flat_game_columns(final_only_results: bool = True) -> list[Column]:
     return cols
 
 
-def flatten(responses: DataFrame) -> DataFrame:
+def flatten(responses: DataFrame, starters: bool = True) -> DataFrame:
     """One flat row per (response, game object) of all valid responses, unfiltered.
 
     Adds ``response_id``, ``fetched_at`` and ``has_resume_key`` in front of the
-    32 stored-game columns; ``last_updated_datetime`` is the fetch time.
+    32 stored-game columns; ``last_updated_datetime`` is the fetch time.  Without
+    ``starters`` their columns are left out and not parsed.
     """
-    return game_objects(responses).select(
-        "response_id", "fetched_at", "has_resume_key", *flat_game_columns()
-    )
+    games = game_objects(responses, ENVELOPE_SCHEMA if starters else RESULTS_SCHEMA)
+    return games.select("response_id", "fetched_at", "has_resume_key", *flat_game_columns(starters))
 
 
 def read_landed_files(spark, path: str, http_status: int = 200) -> DataFrame:
