@@ -97,13 +97,14 @@ def scan_window(responses: DataFrame, as_of: _dt.datetime, back: int = INGEST_DA
 
 def final_outcomes(responses: DataFrame) -> DataFrame:
     """Each game's result from its newest version; scores and winner only when final."""
-    newest = newest_versions(landed.flatten(responses))
-    return newest.select("gamepk", "game_status", "home_score", "away_score", "home_win")
+    result = ["gamepk", "game_status", "home_score", "away_score", "home_win"]
+    versions = landed.flatten(responses, starters=False).select(*VERSION_ORDER, *result)
+    return latest_per_key(versions, ["gamepk"], VERSION_ORDER).select(*result)
 
 
 def latest_game_versions(responses: DataFrame) -> DataFrame:
     """Per game: number of versions, distinct fetch times, first and last fetch, latest status, statuses seen."""
-    versions = landed.flatten(responses)
+    versions = landed.flatten(responses, starters=False)
     return versions.groupBy("gamepk").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_distinct("fetched_at").alias("distinct_responses"),
@@ -123,7 +124,7 @@ def score_corrections(responses: DataFrame) -> DataFrame:
     reduced to one row per triple, and those to one row per game, so the
     responses are parsed once and no game is large in any task.
     """
-    finals = landed.flatten(responses).where(F.col("game_status") == FINAL_STATUS)
+    finals = landed.flatten(responses, starters=False).where(F.col("game_status") == FINAL_STATUS)
     order = F.struct("fetched_at", "response_id")
     result = ["home_score", "away_score", "home_win"]
     triples = finals.groupBy("gamepk", *result).agg(F.min(order).alias("from"), F.max(order).alias("until"))
@@ -147,7 +148,7 @@ def score_corrections(responses: DataFrame) -> DataFrame:
 
 def parse_game_times(responses: DataFrame) -> DataFrame:
     """Typed start time and official date per distinct (game, start text, date text)."""
-    games = landed.game_objects(responses).select(
+    games = landed.game_objects(responses, landed.RESULTS_SCHEMA).select(
         whole_number("game.gamePk").alias("gamepk"),
         F.col("game.gameDate").alias("__dt_text"),
         F.col("game.officialDate").alias("__date_text"),

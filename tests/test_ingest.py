@@ -66,3 +66,26 @@ def test_numbers_in_responses_keep_their_meaning(spark):
     rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string").orderBy("i")
     found = [tuple(row) for row in rows.select(whole_number(F.col("text")), lenient_number(F.col("text"))).collect()]
     assert found == [(3, 3.0), (3, 3.0), (-4, -4.0), (None, 3.5)] + [(None, None)] * 6
+
+
+def test_odd_bodies_are_judged_in_one_pass(spark):
+    import json
+
+    from matchcast.schemas import SCHEDULE_RESPONSES
+    from matchcast.sources import responses as landed
+
+    # Made-up bodies: a suspended game with an oddly typed starter, and four that are faulty.
+    game = {"gamePk": 7, "gameType": "R", "status": {"statusCode": "F"}, "resumeDate": None,
+            "teams": {"home": {"score": 3, "probablePitcher": "unknown"}, "away": {"score": 2}}}
+    good = json.dumps({"dates": [{"games": [game]}]})
+    bodies = [good, good + " x", good + "," + good, good[:-2], '{"dates": 5}']
+    fields = SCHEDULE_RESPONSES.names
+    rows = [tuple({"response_id": i, "http_status": 200, "body": body}.get(name) for name in fields) for i, body in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, SCHEDULE_RESPONSES)
+    reasons = {row["response_id"]: row["reason"] for row in landed.classified(responses).collect()}
+    assert reasons == {0: None, 1: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: "no_dates"}
+    for starters in (True, False):
+        found = landed.flatten(responses, starters).select("response_id", "gamepk", "home_score", "has_resume_key").collect()
+        assert [tuple(row) for row in found] == [(0, 7, 3, True)]
+    # Results are read without the starters' statistics.
+    assert "inningsPitched" not in ingest.final_outcomes(responses)._jdf.queryExecution().toString()
