@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast.operators.partitioned import PartitionedTable
+from matchcast.plans import games_table
 from matchcast.plans.ingest import STORED_COLUMNS, ingest
 from matchcast.schemas import SCHEDULE_ENDPOINT, SCHEDULE_RESPONSES
+from matchcast.sources import responses as landed
 from matchcast.streaming import refresh
 
 UTC = dt.timezone.utc
@@ -156,3 +158,18 @@ def test_batches_share_untouched_seasons_and_old_versions_can_go(spark, scratch,
     partitions = table._manifest()["partitions"]
     assert partitions["season=2024"] < partitions["season=2025"]
     assert {r["gamepk"]: r["home_score"] for r in table.read().collect()} == {1: 5, 900: None}
+
+
+def test_one_parse_gives_both_games_and_faults(spark):
+    responses = spark.createDataFrame(list(RESPONSES.values()), SCHEDULE_RESPONSES)
+    rows = landed.flatten_with_faults(responses)
+    games, faults = landed.flatten(responses), landed.quarantined(responses)
+    for found, wanted in ((rows.where("reason is null"), games), (rows.where("reason is not null"), faults)):
+        assert sorted(map(str, found.select(*wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_only_seasons_with_a_game_of_the_batch_are_read(spark, stored):
+    older = stored.where("gamepk = 900").withColumn("gamedate", F.lit(dt.date(2024, 7, 6)))
+    table = games_table.by_season(stored.where("gamepk = 1").unionByName(older))
+    held = games_table.seasons_holding(table, spark.createDataFrame([(1,), (5,)], "__key long"))
+    assert [r["season"] for r in held.collect()] == [2025]
