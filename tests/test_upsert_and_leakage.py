@@ -134,3 +134,12 @@ def test_updates_are_computed_once(spark):
     updates = spark.range(3).mapInArrow(seen, "id long")
     assert upsert(spark.range(2, 6), updates, ["id"]).count() == 6
     assert computed.value == 3
+
+
+def test_prediction_frame_from_needed_history_equals_the_full_build(spark, small_dir):
+    ft = FeatureTables.from_folder(spark, small_dir)
+    full = frames.prediction_frame(ft.matchups(), ft.as_of)
+    found = ft.prediction_frame()
+    assert _sorted(found) == _sorted(full)
+    # Only the history of the teams and starters at hand takes part.
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
