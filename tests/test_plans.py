@@ -5,6 +5,7 @@ import os
 import pytest
 
 from matchcast import jobs
+from matchcast.session import apply_required_conf
 
 JOBS = [
     jobs.stage_schedule, jobs.attach_team_names, jobs.games_by_team, jobs.build_team_game_features,
@@ -42,3 +43,21 @@ def test_column_pruning_reaches_the_scan(spark, data_root):
     assert scans
     for line in scans:
         assert "home_pitcher_fullname" not in line  # pitcher columns are not read for team features
+
+
+def test_running_totals_shuffle_only_the_columns_they_were_given(spark, data_root):
+    plan = _plan(jobs.build_team_game_features(spark, os.path.join(data_root, "sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert shuffles
+    for line in shuffles:
+        assert "__rt_" not in line
+
+
+def test_session_keeps_generated_methods_short_enough_to_compile(spark):
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    try:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+        apply_required_conf(spark)
+        assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+    finally:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", before)
