@@ -53,6 +53,12 @@ def test_running_totals_shuffle_only_the_columns_they_were_given(spark, data_roo
         assert "__rt_" not in line
 
 
+def test_running_totals_of_ordinary_teams_take_one_shuffle(spark, data_root):
+    plan = _plan(jobs.build_team_game_features(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Join" not in plan
+
+
 def test_session_keeps_generated_methods_short_enough_to_compile(spark):
     before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
     try:

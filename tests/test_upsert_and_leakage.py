@@ -117,6 +117,41 @@ def test_prior_totals_equal_brute_force(spark, seed):
         assert (r["n"], r["total"]) == expected(r["k"], r["t"], r["u"]), r
 
 
+@pytest.mark.parametrize("crowded_rows", [0, 60, 10_000])
+@pytest.mark.parametrize("dedupe", [True, False])
+def test_totals_of_crowded_and_ordinary_keys_equal_brute_force(spark, monkeypatch, crowded_rows, dedupe):
+    import random
+
+    from matchcast.operators import running
+
+    monkeypatch.setattr(running, "CROWDED_ROWS", crowded_rows)
+    rng = random.Random(7)
+    # Made-up rows: half of them have no key, and the season is sometimes missing.
+    rows = [
+        (rng.choice([None, None, 1, 2]), rng.choice([None, 1, 2]), rng.choice([None, *range(9)]), rng.choice([None, 1, 5]))
+        for _ in range(200)
+    ]
+    got = running.prior_totals(
+        spark.createDataFrame(rows, "k int, season int, t int, m int"), keys=("k",), order=("t",), chunk=F.floor(F.col("t") / 3),
+        measures={"total": F.col("m")}, restarting={"season": {"season_total": F.col("m")}}, row_count="n", dedupe=dedupe,
+    ).collect()
+
+    def total(earlier):
+        values = [r[3] for r in earlier if r[3] is not None]
+        return sum(values) if values else None
+
+    def at(t):
+        return -1 if t is None else t
+
+    kept = list(set(rows)) if dedupe else rows
+    expected = []
+    for k, season, t, m in kept:
+        earlier = [r for r in kept if r[0] == k and at(r[2]) < at(t)]
+        expected.append((k, season, t, m, total(earlier), total(r for r in earlier if r[1] == season), len(earlier)))
+    found = [(r["k"], r["season"], r["t"], r["m"], r["total"], r["season_total"], r["n"]) for r in got]
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
 def test_horizon_features_from_needed_history_equal_the_full_build(spark, small_dir):
     ft = FeatureTables.from_folder(spark, small_dir)
     full = frames.forecast_horizon(ft.prediction_frame(), ft.as_of)
